@@ -172,6 +172,20 @@ def ipv4_to_long(col) -> Column:
     )
 
 
-def fold_case(col) -> Column:
-    """Case folding for name comparison (Unicode lower case)."""
-    return F.lower(_c(col))
+def _casefold_batch(values):
+    import pyarrow as pa
+
+    return pa.array([None if v is None else v.casefold() for v in values.to_pylist()], type=pa.large_string())
+
+
+def casefold(col) -> Column:
+    """Unicode case folding (``ß`` folds to ``ss``), which ``lower`` does not
+    do; an Arrow-batched Python helper."""
+    from pyspark.sql.types import StringType
+
+    return F.arrow_udf(_casefold_batch, StringType())(_c(col))
+
+
+def collapse_spaces(col) -> Column:
+    """Unicode whitespace runs as one space, ends stripped."""
+    return strip_text(F.regexp_replace(_c(col), r"(?U)\s+", " "))

@@ -263,3 +263,107 @@ def explode_records(df: DataFrame, col: str, names: list[str]) -> DataFrame:
         *[c for c in exploded.columns if c not in ("_rec",)],
         *[F.get(F.col("_rec"), i).alias(n) for i, n in enumerate(names)],
     ).drop("_rec").withColumn("row_pos", F.col("row_pos").cast("int"))
+
+
+# -- DataFrame operators -------------------------------------------------------
+def _parsed_once(pages: DataFrame, spec: tuple, keep=("page_id",)) -> DataFrame:
+    """Parse, drop html, then keep each page_id once (copies are identical, so
+    the parse results are too; the shuffle moves results, not pages)."""
+    cols = list(dict.fromkeys([*keep, "page_id", "html"]))
+    return with_parse(pages.select(*cols), spec).dropDuplicates(["page_id"])
+
+
+def extract_section(pages: DataFrame, section: Sel, keep=("page_id",)) -> DataFrame:
+    """First element matching ``section`` per page: ``found``, ``text``,
+    ``markup`` (null when absent). Pages with null html give no row."""
+    ex = Extract(name="_section", kind="section", section=section)
+    parsed = _parsed_once(pages.filter(F.col("html").isNotNull()), (ex,), keep)
+    return parsed.select(
+        *keep, *[F.col("parsed._section." + f).alias(f) for f in ("found", "text", "markup")]
+    )
+
+
+def extract_records(pages: DataFrame, ex: Extract, names=None, keep=("page_id",)) -> DataFrame:
+    """One row per record of ``ex``, with ``row_pos`` and either one column per
+    field (``names``) or the array of cell texts ``cells``."""
+    parsed = _parsed_once(pages, (ex,), keep).select(*keep, F.col("parsed." + ex.name).alias("_recs"))
+    exploded = parsed.select(*keep, F.posexplode("_recs").alias("row_pos", "_rec")).withColumn(
+        "row_pos", F.col("row_pos").cast("int")
+    )
+    if names is None:
+        return exploded.withColumnRenamed("_rec", "cells")
+    return exploded.select(
+        *keep, "row_pos", *[F.get(F.col("_rec"), i).alias(n) for i, n in enumerate(names)]
+    )
+
+
+def extract_grid_rows(pages: DataFrame, section: Sel, row: Sel, cell: Sel, keep=("page_id",)) -> DataFrame:
+    """Repeated ``row`` elements inside ``section``; ``cells`` are the texts of
+    their descendants matching ``cell``, by position."""
+    ex = Extract(name="_grid", kind="records", section=section, layout=GRID, row=row, cell=cell)
+    return extract_records(pages, ex, keep=keep)
+
+
+def extract_table_rows(pages: DataFrame, section: Sel, keep=("page_id",)) -> DataFrame:
+    """``tr`` rows of the first ``tbody`` in ``section``; ``cells`` are the texts
+    of their ``td`` children and ``n_cells`` their count."""
+    ex = Extract(name="_table", kind="records", section=section, layout=TABLE)
+    rows = extract_records(pages, ex, keep=keep)
+    return rows.withColumn("n_cells", F.size("cells").cast("int"))
+
+
+def extract_field(pages: DataFrame, records: Extract, field: Field, name="value", keep=("page_id",)) -> DataFrame:
+    """One value per record: ``field`` read from its cell (null when the cell or
+    element is absent, empty when present but empty)."""
+    ex = Extract(
+        name="_field", kind="records", section=records.section, layout=records.layout,
+        row=records.row, cell=records.cell, fields=(field,),
+    )
+    return extract_records(pages, ex, [name], keep=keep)
+
+
+def extract_link(pages: DataFrame, records: Extract, cell: int, keep=("page_id",)) -> DataFrame:
+    """Text and ``href`` of the first link in a record cell; both null without
+    one."""
+    ex = Extract(
+        name="_link", kind="records", section=records.section, layout=records.layout,
+        row=records.row, cell=records.cell,
+        fields=(Field(cell, "link_text"), Field(cell, "link_href")),
+    )
+    return extract_records(pages, ex, ["text", "href"], keep=keep)
+
+
+def extract_cell_lines(pages: DataFrame, records: Extract, cell: int, sep: str = ",", keep=("page_id",)) -> DataFrame:
+    """A multi-line cell flattened: pieces between ``br`` elements joined with
+    ``sep``, empty pieces kept."""
+    return extract_field(pages, records, Field(cell, "lines", sep=sep), keep=keep)
+
+
+def extract_labeled_fields(pages: DataFrame, section: Sel, row: Sel, fields: tuple, keep=("page_id",)) -> DataFrame:
+    """``fields`` maps each label to the text of the first ``row`` that contains
+    the label and holds the value element; null when no row qualifies. One row
+    per page that has the section."""
+    ex = Extract(name="_labels", kind="labels", section=section, row=row, labels=tuple(fields))
+    parsed = _parsed_once(pages, (ex,), keep).filter(F.col("parsed._labels").isNotNull())
+    labels = F.array(*[F.lit(label) for label, _ in fields])
+    return parsed.select(*keep, F.map_from_arrays(labels, F.col("parsed._labels")).alias("fields"))
+
+
+def extract_visible_text(pages: DataFrame, keep=("page_id",)) -> DataFrame:
+    """Visible text per page (null for null html)."""
+    ex = Extract(name="_visible", kind="visible")
+    return _parsed_once(pages, (ex,), keep).select(*keep, F.col("parsed._visible").alias("text"))
+
+
+def filter_has_section(pages: DataFrame, section: Sel) -> DataFrame:
+    """Pages that contain ``section``, with all their columns; each page_id once.
+
+    A cheap substring test on the raw html skips parsing pages that cannot
+    hold the section; the parse then confirms it."""
+    ex = Extract(name="_has", kind="has", section=section)
+    candidates = pages.filter(F.col("html").isNotNull())
+    if section.id is not None:
+        candidates = candidates.filter(F.col("html").contains(section.id))
+    flagged = candidates.withColumn("_has", parse_column("html", (ex,)).getField("_has"))
+    kept = flagged.filter(F.col("_has")).drop("_has")
+    return kept.dropDuplicates(["page_id"])

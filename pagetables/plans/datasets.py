@@ -287,10 +287,13 @@ def spec_for(datasets, extra: tuple = ()) -> tuple:
 
 
 def parse_pages(pages: DataFrame, datasets, extra: tuple = (), dedupe: bool = True) -> DataFrame:
-    """``(page_id, source_url, fetched_at, Date, parsed)``: one parse per page for
+    """``(page_id, source_url, fetched_at, has_html, parsed, Date)``: one parse per page for
     every extract the datasets need. Repeated deliveries of a page are dropped
     after the parse, so the shuffle carries parse results rather than html."""
-    parsed = with_parse(pages.select("page_id", "source_url", "fetched_at", "html"), spec_for(datasets, extra))
+    pages = pages.select("page_id", "source_url", "fetched_at", "html").withColumn(
+        "has_html", F.col("html").isNotNull()
+    )
+    parsed = with_parse(pages, spec_for(datasets, extra))
     if dedupe:
         parsed = parsed.dropDuplicates(["page_id"])
     return parsed.withColumn("Date", C.utc_date("fetched_at"))

@@ -90,10 +90,7 @@ def scan_html_files(spark: SparkSession, folder: str, index: DataFrame | None =
     as lineage in ``file_path``.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .option("pathGlobFilter", "*.html")
-        .option("recursiveFileLookup", True)
-        .text(folder)
+        spark.read.text(folder, wholetext=True, pathGlobFilter="*.html", recursiveFileLookup=True)
         .select(F.col("value").alias("html"), F.col("_metadata.file_path").alias("file_path"))
     )
     files = files.withColumn(
