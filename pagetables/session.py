@@ -31,7 +31,9 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(app: str = "pagetables", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app: str = "pagetables", cores: str = "*", shuffle_partitions: int = 8, checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session for tests and single-machine runs."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -42,6 +44,8 @@ def local_session(app: str = "pagetables", cores: str = "*", shuffle_partitions:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint_dir is not None:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in RECOMMENDED.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -54,13 +58,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Only when it is unset (a local run) is a fresh local folder chosen and set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
