@@ -2,8 +2,9 @@
 
 MinHash signatures and LSH banding find candidate pairs without comparing
 every pair of a network's captures; each candidate's Jaccard similarity is then
-computed exactly from the two shingle sets. All steps are built-in JVM
-expressions (higher-order array functions and ``xxhash64``).
+computed exactly from the two shingle sets. Shingling and signatures run per
+page in an Arrow-batched helper (numpy arithmetic); banding, the candidate
+join and the exact check are built-in Spark.
 """
 
 from __future__ import annotations
@@ -21,23 +22,46 @@ ROWS_PER_BAND = 4
 THRESHOLD = 0.8
 
 
-def shingle_hashes(text: Column, k: int = SHINGLE_WORDS) -> Column:
-    """Distinct 64-bit hashes of the runs of ``k`` consecutive words."""
-    words = F.regexp_extract_all(text, F.lit(r"(?U)\S+"), 0)
-    n = F.size(words)
-    shingles = F.transform(
-        F.sequence(F.lit(0), n - k),
-        lambda i: F.concat_ws(" ", F.slice(words, i + 1, k)),
+def _signature_batch(texts, k: int, size: int, seed: int):
+    """Shingle hashes and MinHash signature of each text (numpy inside the
+    task): shingles hashed with xxh64; signature value i is the minimum of
+    ``(a_i * x + b_i) mod p`` over the shingles' low 31 bits ``x``."""
+    import numpy as np
+    import pyarrow as pa
+    import xxhash
+
+    prime = (1 << 31) - 1
+    rng = np.random.default_rng(seed)
+    a = rng.integers(1, prime, size=size, dtype=np.uint64)[:, None]
+    b = rng.integers(0, prime, size=size, dtype=np.uint64)[:, None]
+    sets, sigs = [], []
+    for text in texts.to_pylist():
+        words = text.split() if text is not None else []
+        if len(words) < k:
+            sets.append(None)
+            sigs.append(None)
+            continue
+        shingles = {" ".join(words[i : i + k]) for i in range(len(words) - k + 1)}
+        hashes = np.fromiter((xxhash.xxh64_intdigest(s) for s in shingles), dtype=np.uint64, count=len(shingles))
+        x = (hashes & np.uint64(prime))[None, :]
+        sig = ((a * x + b) % np.uint64(prime)).min(axis=1)
+        sets.append(hashes.view(np.int64))
+        sigs.append(sig.astype(np.int64))
+    return pa.StructArray.from_arrays(
+        [pa.array(sets, type=pa.list_(pa.int64())), pa.array(sigs, type=pa.list_(pa.int64()))],
+        names=["sh", "sig"],
     )
-    return F.when(n >= k, F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))))
 
 
-def minhash(hashes: Column, size: int) -> Column:
-    """A MinHash signature of ``size`` values over a set of hashes."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda i: F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, i))),
-    )
+def shingle_signature(text: Column, k: int = SHINGLE_WORDS, size: int = BANDS * ROWS_PER_BAND, seed: int = 7) -> Column:
+    """``struct(sh, sig)``: distinct 64-bit hashes of the runs of ``k``
+    consecutive words, and a ``size``-value MinHash signature; null for texts
+    of fewer than ``k`` words. Arrow-batched; the arithmetic is numpy."""
+
+    def batch(texts):
+        return _signature_batch(texts, k, size, seed)
+
+    return F.arrow_udf(batch, "struct<sh: array<bigint>, sig: array<bigint>>")(text)
 
 
 def near_duplicates(pages: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
@@ -52,13 +76,14 @@ def near_duplicates(pages: DataFrame, threshold: float = THRESHOLD, bands: int =
     # The shingle sets feed both the signatures and the exact check, so they
     # are materialised once (and lineage to the parse cut).
     checkpoint_root(pages.sparkSession)
-    sets = (
-        text.select("page_id", "source_url", shingle_hashes(F.col("text")).alias("sh"))
-        .filter(F.size("sh") > 0)
+    signed = (
+        text.select("page_id", "source_url", shingle_signature(F.col("text"), size=bands * rows).alias("s"))
+        .filter(F.col("s").isNotNull())
+        .select("page_id", "source_url", "s.sh", "s.sig")
         .checkpoint()
     )
-    sigs = sets.select("page_id", "source_url", minhash(F.col("sh"), bands * rows).alias("sig"))
-    banded = sigs.select(
+    sets = signed.select("page_id", "sh")
+    banded = signed.select(
         "page_id",
         "source_url",
         F.posexplode(
