@@ -247,6 +247,22 @@ def parse_column(html: Column | str, spec: tuple) -> Column:
     return udf(F.col(html) if isinstance(html, str) else html)
 
 
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Pages laid out so the parse can use every core.
+
+    A page table with fewer input splits than the cluster's parallelism (a
+    small table stored as one row group) is hash-partitioned by ``page_id``;
+    the later ``page_id`` de-duplication then needs no further shuffle. Large
+    inputs, which already have many splits, are left as they are, so their
+    html is never shuffled.
+    """
+    spark = pages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores, "page_id")
+    return pages
+
+
 def with_parse(pages: DataFrame, spec: tuple, name: str = "parsed", html: str = "html") -> DataFrame:
     """``pages`` plus the parse struct, with the html column dropped: the page
     text is not carried past the parse, so later shuffles move only results."""
@@ -270,7 +286,7 @@ def _parsed_once(pages: DataFrame, spec: tuple, keep=("page_id",)) -> DataFrame:
     """Parse, drop html, then keep each page_id once (copies are identical, so
     the parse results are too; the shuffle moves results, not pages)."""
     cols = list(dict.fromkeys([*keep, "page_id", "html"]))
-    return with_parse(pages.select(*cols), spec).dropDuplicates(["page_id"])
+    return with_parse(spread_pages(pages.select(*cols)), spec).dropDuplicates(["page_id"])
 
 
 def extract_section(pages: DataFrame, section: Sel, keep=("page_id",)) -> DataFrame:

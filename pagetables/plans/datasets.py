@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetables.functions import columns as C
-from pagetables.operators.extract import GRID, TABLE, Extract, Field, Sel, with_parse
+from pagetables.operators.extract import GRID, TABLE, Extract, Field, Sel, spread_pages, with_parse
 
 LINEAGE = ("page_id", "source_url", "fetched_at", "row_pos")
 
@@ -293,7 +293,7 @@ def parse_pages(pages: DataFrame, datasets, extra: tuple = (), dedupe: bool = Tr
     pages = pages.select("page_id", "source_url", "fetched_at", "html").withColumn(
         "has_html", F.col("html").isNotNull()
     )
-    parsed = with_parse(pages, spec_for(datasets, extra))
+    parsed = with_parse(spread_pages(pages), spec_for(datasets, extra))
     if dedupe:
         parsed = parsed.dropDuplicates(["page_id"])
     return parsed.withColumn("Date", C.utc_date("fetched_at"))

@@ -61,7 +61,8 @@ def append_new(rows: DataFrame, path: str, data_columns, stored: DataFrame | Non
     inserted = audited.filter(F.col("status") == INSERTED).select(
         *[stringify(c).alias(c) for c in history_columns(data_columns)]
     )
-    inserted.write.mode("append").partitionBy("Date").parquet(path)
+    # Rebalanced by day: few files per day, large days split by AQE.
+    inserted.hint("rebalance", "Date").write.mode("append").partitionBy("Date").parquet(path)
     return audited
 
 

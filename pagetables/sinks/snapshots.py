@@ -30,12 +30,13 @@ def write_csv_snapshot(df: DataFrame, root: str, dataset: str, columns) -> None:
 
     Dynamic partition overwrite replaces only the days present in ``df``, so a
     same-day rerun replaces that day for the whole batch and leaves other days.
-    Each task sorts its rows by day and writes one file per day it holds; no
-    day is funnelled through a single task, however large it is.
+    Rows are rebalanced by day before the write: AQE packs small days into
+    few files and splits a large day over several tasks, so no day is
+    funnelled through a single task however large it is.
     """
     out = df.select(*columns).withColumn(SNAPSHOT, snapshot_name("Date"))
     (
-        out.sortWithinPartitions(SNAPSHOT)
+        out.hint("rebalance", SNAPSHOT)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_OPTIONS)
