@@ -84,3 +84,28 @@ def test_csv_snapshot_keeps_text_and_replaces_one_day(spark, scratch):
     assert text == 'Facility,City,Date\n"  North ""A"", B  ",,2018-07-16\n'
     write_csv_snapshot(rows.filter("Date = '2018-07-17'"), scratch, "facilities", ["Facility", "City", "Date"])
     assert os.path.isdir(os.path.join(scratch, "facilities", "snapshot=16_Jul_2018"))
+
+
+def test_jdbc_load_reads_stored_keys_and_appends_only_new_rows(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameReader, DataFrameWriter
+
+    from pagetables.sinks import history
+
+    stored_rows = batch(spark, 2).select(F.col("Date"), "Exchange", "Speed", "row_key", "source_url")
+    written = {}
+
+    def fake_read(self, url, table, properties=None, **kw):
+        return stored_rows
+
+    def fake_write(self, url, table, mode=None, properties=None):
+        written["table"] = table
+        written["rows"] = self._df.collect()
+        written["columns"] = self._df.columns
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_read)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", fake_write)
+    audit = history.jdbc_append_new(batch(spark, 5), "jdbc:example://db", "registry_exchanges", ("Exchange", "Speed"))
+    assert counts(audit) == (3, 2)
+    assert written["table"] == "registry_exchanges"
+    assert written["columns"] == ["Date", "Exchange", "Speed", "row_key", "source_url"]
+    assert sorted(r.Exchange for r in written["rows"]) == ["IX 2", "IX 3", "IX 4"]
