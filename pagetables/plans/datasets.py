@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetables.functions import columns as C
+from pagetables.session import checkpoint_root
 from pagetables.operators.extract import GRID, TABLE, Extract, Field, Sel, spread_pages, with_parse
 
 LINEAGE = ("page_id", "source_url", "fetched_at", "row_pos")
@@ -287,16 +288,24 @@ def spec_for(datasets, extra: tuple = ()) -> tuple:
 
 
 def parse_pages(pages: DataFrame, datasets, extra: tuple = (), dedupe: bool = True) -> DataFrame:
-    """``(page_id, source_url, fetched_at, has_html, parsed, Date)``: one parse per page for
-    every extract the datasets need. Repeated deliveries of a page are dropped
-    after the parse, so the shuffle carries parse results rather than html."""
+    """``(page_id, source_url, fetched_at, has_html, parsed, Date)``: one parse
+    per page for every extract the datasets need.
+
+    Repeated deliveries of a page are dropped after the parse, so the shuffle
+    carries parse results rather than html. The result is checkpointed to the
+    session's checkpoint folder: queries read it in several branches (a day's
+    winning capture and its rows, IPv4 and IPv6 tables, an audit and its
+    append), and the Python parse must run once, not once per branch or again
+    after a lost executor.
+    """
+    checkpoint_root(pages.sparkSession)
     pages = pages.select("page_id", "source_url", "fetched_at", "html").withColumn(
         "has_html", F.col("html").isNotNull()
     )
     parsed = with_parse(spread_pages(pages), spec_for(datasets, extra))
     if dedupe:
         parsed = parsed.dropDuplicates(["page_id"])
-    return parsed.withColumn("Date", C.utc_date("fetched_at"))
+    return parsed.withColumn("Date", C.utc_date("fetched_at")).checkpoint(eager=True)
 
 
 def dataset_rows(parsed: DataFrame, ds: Dataset) -> DataFrame:

@@ -50,7 +50,7 @@ def parse_site(spark: SparkSession, site: str, captures_path: str) -> DataFrame:
     """All datasets' extracts of a site, one parse per page, checkpointed."""
     pages = read_captures(spark, captures_path)
     datasets = D.REGISTRY_DATASETS if site == "registry" else D.ROUTING_DATASETS
-    return D.parse_pages(pages, datasets).checkpoint(eager=True)
+    return D.parse_pages(pages, datasets)
 
 
 def run_site(

@@ -128,7 +128,7 @@ def routing_stream_load(
     datasets = D.ROUTING_DATASETS
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = D.parse_pages(_batch_pages(batch), datasets, dedupe=False).checkpoint(eager=True)
+        parsed = D.parse_pages(_batch_pages(batch), datasets, dedupe=False)
         index = _read_or_empty(spark, key_index, KEY_INDEX_SCHEMA)
         stored_all = index.select("dataset", *DEFAULT_KEYS)
         if loaded_keys is not None:

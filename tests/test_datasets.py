@@ -75,6 +75,10 @@ def test_dates_follow_utc_capture_day(spark):
 
 def test_one_parse_per_page_for_all_datasets(spark):
     pages = pages_frame(spark, [(1, REG_URL, DAY, REGISTRY_PAGE)])
+    spec = D.spec_for(D.REGISTRY_DATASETS)
+    assert [e.name for e in spec] == ["registry_labels", "registry_exchanges", "registry_facilities"]
     parsed = D.parse_pages(pages, D.REGISTRY_DATASETS)
-    plan = parsed._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("ArrowEvalPython") == 1
+    # The parse ran once, before the checkpoint; no dataset re-runs it.
+    for ds in D.REGISTRY_DATASETS:
+        plan = D.dataset_rows(parsed, ds)._jdf.queryExecution().executedPlan().toString()
+        assert "ArrowEvalPython" not in plan
