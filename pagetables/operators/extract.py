@@ -365,6 +365,14 @@ def extract_labeled_fields(pages: DataFrame, section: Sel, row: Sel, fields: tup
     return parsed.select(*keep, F.map_from_arrays(labels, F.col("parsed._labels")).alias("fields"))
 
 
+def labeled_record(pages: DataFrame, section: Sel, row: Sel, fields: tuple, names: dict, keep=("page_id",)) -> DataFrame:
+    """:func:`extract_labeled_fields` widened to one column per label
+    (``names`` maps label to column name)."""
+    from pagetables.operators.shape import record_to_row
+
+    return record_to_row(extract_labeled_fields(pages, section, row, fields, keep), "fields", names, keep)
+
+
 def extract_visible_text(pages: DataFrame, keep=("page_id",)) -> DataFrame:
     """Visible text per page (null for null html)."""
     ex = Extract(name="_visible", kind="visible")

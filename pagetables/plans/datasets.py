@@ -12,10 +12,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetables.functions import columns as C
+from pagetables.operators.shape import stamp_date
 from pagetables.session import checkpoint_root
 from pagetables.operators.extract import GRID, TABLE, Extract, Field, Sel, spread_pages, with_parse
 
@@ -305,7 +306,7 @@ def parse_pages(pages: DataFrame, datasets, extra: tuple = (), dedupe: bool = Tr
     parsed = with_parse(spread_pages(pages), spec_for(datasets, extra))
     if dedupe:
         parsed = parsed.dropDuplicates(["page_id"])
-    return parsed.withColumn("Date", C.utc_date("fetched_at")).checkpoint(eager=True)
+    return stamp_date(parsed).checkpoint(eager=True)
 
 
 def dataset_rows(parsed: DataFrame, ds: Dataset) -> DataFrame:

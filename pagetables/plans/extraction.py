@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pagetables.functions import columns as C
 from pagetables.operators import extract as X
-from pagetables.operators.extract import GRID, TABLE, Extract, Field, Sel
+from pagetables.operators.extract import TABLE, Extract, Field, Sel
 from pagetables.plans import datasets as D
 from pagetables.plans import tables
 

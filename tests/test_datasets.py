@@ -82,3 +82,14 @@ def test_one_parse_per_page_for_all_datasets(spark):
     for ds in D.REGISTRY_DATASETS:
         plan = D.dataset_rows(parsed, ds)._jdf.queryExecution().executedPlan().toString()
         assert "ArrowEvalPython" not in plan
+
+
+def test_shape_operators(spark):
+    from pagetables.operators.shape import record_to_row, shape_columns, stamp_date
+
+    df = spark.createDataFrame([(1, {"IPv4 Prefixes": "1"}, "x")], "page_id long, m map<string,string>, tmp string")
+    wide = record_to_row(df, "m", {"IPv4 Prefixes": "IPv4_Prefixes", "Last Updated": "Last_Updated"}, keep=["page_id"])
+    assert wide.first().asDict() == {"page_id": 1, "IPv4_Prefixes": "1", "Last_Updated": None}
+    shaped = shape_columns(df, drop=["m"], rename={"tmp": "t"}, order=["t", "page_id"])
+    assert shaped.columns == ["t", "page_id"]
+    assert stamp_date(df, when="2024-01-05").first().Date == "2024-01-05"
