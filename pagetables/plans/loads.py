@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pagetables.operators import dedup
 from pagetables.plans import extraction as E
 from pagetables.plans import tables
+from pagetables.session import scratch_folder
 from pagetables.sources.captures import read_exchange_history
 
 
@@ -65,9 +66,13 @@ def compact_history(spark: SparkSession, history_path: str, output_path: str) ->
     return {"before": before, "after": after}
 
 
-def history_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """The exchange history with retried writes removed."""
-    return compact(tables.exchange_history(spark, root))
+def history_compaction(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
+    """The exchange history with retried writes removed, written as a new
+    table (a fresh folder under the checkpoint root unless given) and read
+    back from it."""
+    output_path = output_path or scratch_folder(spark, "exchange_history_compacted")
+    compact_history(spark, tables.path(root, "exchange_history"), output_path)
+    return read_exchange_history(spark, output_path).select(*HISTORY_ORDER, "row_key", "source_url")
 
 
 def history_key_check(spark: SparkSession, root: str) -> DataFrame:

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from pagetables.operators.extract import GRID, TABLE, Extract, Sel
 from pagetables.plans import datasets as D
 from pagetables.plans import tables
+from pagetables.session import scratch_folder
 from pagetables.sources import captures as S
 
 
 def capture_scan(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
-    """Both capture tables, each capture once, marked ok, missing or cut."""
+    """Both capture tables, each capture once, marked ok, missing or cut;
+    pages that are not ok go to a quarantine table (a fresh folder under the
+    checkpoint root unless ``quarantine_path`` is given)."""
+    quarantine_path = quarantine_path or scratch_folder(spark, "capture_quarantine")
     return S.capture_scan(
         spark, tables.path(root, "registry_captures"), tables.path(root, "routing_captures"), quarantine_path
     )

@@ -12,6 +12,7 @@ from pagetables.functions import columns as C
 from pagetables.plans import datasets as D
 from pagetables.plans import tables
 from pagetables.plans.daily import latest_pages
+from pagetables.session import scratch_folder
 
 
 def _prefix_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -211,7 +212,11 @@ def quarantine_addresses(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, bad
 
 
-def address_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Malformed port addresses of registry exchange rows."""
+def address_quarantine(spark: SparkSession, root: str, side_table: str | None = None) -> DataFrame:
+    """Malformed port addresses of registry exchange rows, also written to a
+    side table (a fresh folder under the checkpoint root unless given)."""
     rows = D.build_dataset(tables.registry_captures(spark, root), "registry_exchanges")
-    return quarantine_addresses(rows)[1]
+    bad = quarantine_addresses(rows)[1]
+    side_table = side_table or scratch_folder(spark, "address_quarantine")
+    bad.write.mode("errorifexists").parquet(side_table)
+    return spark.read.parquet(side_table)
