@@ -18,6 +18,7 @@ from pagetables.functions import columns as C
 from pagetables.plans import datasets as D
 from pagetables.plans import tables
 from pagetables.plans.daily import day_capture_rows, latest_pages
+from pagetables.session import scratch_folder
 
 
 def day_pairs(days: DataFrame, by=("source_url",)) -> DataFrame:
@@ -153,25 +154,44 @@ def validity_spans(rows: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def port_validity(spark: SparkSession, root: str) -> DataFrame:
-    """Validity spans of every exchange port over the captured days."""
-    rows, days = day_capture_rows(spark, root, D.REGISTRY_EXCHANGES)
-    return validity_spans(rows, days)
+PORT_KEY = ("source_url", "Url", "ipaddr4", "ipaddr6")
+SPAN_COLUMNS = (*PORT_KEY, "valid_from", "valid_to", "current", "speed")
 
 
 def merge_validity(state: DataFrame, spans: DataFrame) -> DataFrame:
     """Merge freshly computed spans into a stored state table.
 
-    Spans computed from a superset of the captures the state was built from
-    supersede the state's spans of the same port that they overlap or extend
-    (an open span grows, an ended one closes); state spans of days outside the
-    new computation are kept. Merging the same spans twice changes nothing.
+    ``spans`` must be computed from captures that include the state's last
+    captured day of each network, so a span still open in the state overlaps
+    its continuation. Overlapping spans of a port coalesce (an open span is
+    extended), a span the new computation ends is closed by its ``current``
+    flag, and new spans are inserted. The newer computation wins ties, and
+    merging the same spans again changes nothing.
     """
-    port_key = ["source_url", "Url", "ipaddr4", "ipaddr6"]
-    covered = spans.groupBy(*port_key).agg(F.min("valid_from").alias("_from"))
-    kept = (
-        state.join(covered, port_key, "left")
-        .filter(F.col("_from").isNull() | (F.col("valid_to") < F.col("_from")))
-        .drop("_from")
+    tagged = state.select(*SPAN_COLUMNS).withColumn("_new", F.lit(0)).unionByName(
+        spans.select(*SPAN_COLUMNS).withColumn("_new", F.lit(1))
+    )
+    order = Window.partitionBy(*PORT_KEY).orderBy("valid_from", "valid_to")
+    reach = F.max("valid_to").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    grouped = tagged.withColumn("_starts", F.when(reach.isNull() | (F.col("valid_from") > reach), 1).otherwise(0))
+    grouped = grouped.withColumn("_island", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    last = F.struct("valid_to", "_new")
+    merged = grouped.groupBy(*PORT_KEY, "_island").agg(
+        F.min("valid_from").alias("valid_from"),
+        F.max("valid_to").alias("valid_to"),
+        F.max_by("current", last).alias("current"),
+        F.max_by("speed", last).alias("speed"),
     )
-    return kept.unionByName(spans.select(*state.columns)).distinct()
+    return merged.select(*SPAN_COLUMNS)
+
+
+def port_validity(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
+    """Validity spans of every exchange port over the captured days, merged
+    into a state table (a fresh folder under the checkpoint root unless
+    given) and read back from it."""
+    rows, days = day_capture_rows(spark, root, D.REGISTRY_EXCHANGES)
+    spans = validity_spans(rows, days)
+    state_path = state_path or scratch_folder(spark, "port_validity_state")
+    state = spark.createDataFrame([], spans.schema)
+    merge_validity(state, spans).write.mode("errorifexists").parquet(state_path)
+    return spark.read.parquet(state_path).select(*SPAN_COLUMNS)

@@ -109,3 +109,24 @@ def test_jdbc_load_reads_stored_keys_and_appends_only_new_rows(spark, monkeypatc
     assert written["table"] == "registry_exchanges"
     assert written["columns"] == ["Date", "Exchange", "Speed", "row_key", "source_url"]
     assert sorted(r.Exchange for r in written["rows"]) == ["IX 2", "IX 3", "IX 4"]
+
+
+def test_validity_merge_extends_closes_and_is_idempotent(spark):
+    from pagetables.plans.changes import SPAN_COLUMNS, merge_validity
+
+    schema = "source_url string, Url string, ipaddr4 string, ipaddr6 string, valid_from string, valid_to string, current boolean, speed string"
+    port = ("n1", "u", "a", "b")
+    # Earlier state: open span to 01-03. Recomputed over 01-03..01-06: listed
+    # 01-03..01-04, gone on 01-05, back 01-06.
+    state = spark.createDataFrame([(*port, "2024-01-01", "2024-01-03", True, "10G")], schema)
+    new = spark.createDataFrame(
+        [(*port, "2024-01-03", "2024-01-04", False, "100G"), (*port, "2024-01-06", "2024-01-06", True, "100G")], schema
+    )
+    merged = merge_validity(state, new)
+    got = sorted(tuple(r) for r in merged.collect())
+    assert got == [
+        (*port, "2024-01-01", "2024-01-04", False, "100G"),
+        (*port, "2024-01-06", "2024-01-06", True, "100G"),
+    ]
+    again = sorted(tuple(r) for r in merge_validity(merged, new).select(*SPAN_COLUMNS).collect())
+    assert again == got
