@@ -67,6 +67,8 @@ def append_new(rows: DataFrame, path: str, data_columns, stored: DataFrame | Non
 
 
 # -- relational target ----------------------------------------------------------
+HEX_DIGITS = "0123456789abcdef"
+
 def _jdbc_table_exists(spark: SparkSession, url: str, table: str, properties: dict) -> bool:
     try:
         spark.read.jdbc(url, f"(SELECT * FROM {table} WHERE 1 = 0) probe", properties=properties).schema
@@ -90,7 +92,8 @@ def jdbc_append_new(
     """The same load into a relational table ``Date, data..., row_key,
     source_url`` of text values (missing as ``None``).
 
-    Existing keys are read once with ``spark.read.jdbc``; inserts are batched
+    Existing keys are read with ``spark.read.jdbc`` as 16 parallel queries,
+    one per leading hex digit of the MD5 ``row_key``; inserts are batched
     (``batchsize`` rows per statement batch, ``num_partitions`` connections).
     The target should hold a unique index on ``(source_url, row_key)``: with it
     a task retried after its commit fails loudly instead of storing a row
@@ -101,7 +104,12 @@ def jdbc_append_new(
     props = dict(properties or {})
     existing = None
     if _jdbc_table_exists(spark, url, table, props):
-        existing = spark.read.jdbc(url, table, properties=props).select(*DEFAULT_KEYS)
+        existing = spark.read.jdbc(
+            url,
+            f"(SELECT source_url, row_key FROM {table}) stored_keys",
+            predicates=[f"SUBSTR(row_key, 1, 1) = '{digit}'" for digit in HEX_DIGITS],
+            properties=props,
+        ).select(*DEFAULT_KEYS)
     if stored is not None:
         stored_keys = stored.select(*DEFAULT_KEYS)
         existing = stored_keys if existing is None else existing.unionByName(stored_keys)
