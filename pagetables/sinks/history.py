@@ -69,6 +69,14 @@ def append_new(rows: DataFrame, path: str, data_columns, stored: DataFrame | Non
 # -- relational target ----------------------------------------------------------
 HEX_DIGITS = "0123456789abcdef"
 
+
+def _key_slices() -> list[str]:
+    """Disjoint predicates covering every stored row: one per leading hex
+    digit (either case), and one for anything else, nulls included."""
+    lead = "LOWER(SUBSTR(row_key, 1, 1))"
+    digits = ", ".join(f"'{d}'" for d in HEX_DIGITS)
+    return [f"{lead} = '{d}'" for d in HEX_DIGITS] + [f"(row_key IS NULL OR {lead} NOT IN ({digits}))"]
+
 def _jdbc_table_exists(spark: SparkSession, url: str, table: str, properties: dict) -> bool:
     try:
         spark.read.jdbc(url, f"(SELECT * FROM {table} WHERE 1 = 0) probe", properties=properties).schema
@@ -92,8 +100,8 @@ def jdbc_append_new(
     """The same load into a relational table ``Date, data..., row_key,
     source_url`` of text values (missing as ``None``).
 
-    Existing keys are read with ``spark.read.jdbc`` as 16 parallel queries,
-    one per leading hex digit of the MD5 ``row_key``; inserts are batched
+    Existing keys are read with ``spark.read.jdbc`` as parallel queries, one
+    per leading hex digit of the MD5 ``row_key`` plus one for anything else; inserts are batched
     (``batchsize`` rows per statement batch, ``num_partitions`` connections).
     The target should hold a unique index on ``(source_url, row_key)``: with it
     a task retried after its commit fails loudly instead of storing a row
@@ -107,7 +115,7 @@ def jdbc_append_new(
         existing = spark.read.jdbc(
             url,
             f"(SELECT source_url, row_key FROM {table}) stored_keys",
-            predicates=[f"SUBSTR(row_key, 1, 1) = '{digit}'" for digit in HEX_DIGITS],
+            predicates=_key_slices(),
             properties=props,
         ).select(*DEFAULT_KEYS)
     if stored is not None:
