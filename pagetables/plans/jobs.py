@@ -9,6 +9,7 @@ date-partitioned history table per dataset and returns the per-row audit.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,15 @@ def csv_columns(ds: D.Dataset) -> list:
     return [stringify(c).alias(c) for c in cols]
 
 
+def per_dataset(load, datasets) -> list:
+    """Run ``load`` for every dataset, each from its own thread, so the
+    datasets' independent Spark jobs (one writer per table) are scheduled
+    side by side; results keep the datasets' order and errors propagate."""
+    with ThreadPoolExecutor(max_workers=len(datasets)) as pool:
+        futures = [pool.submit(load, ds) for ds in datasets]
+        return [f.result() for f in futures]
+
+
 def parse_site(spark: SparkSession, site: str, captures_path: str) -> DataFrame:
     """All datasets' extracts of a site, one parse per page, checkpointed."""
     pages = read_captures(spark, captures_path)
@@ -68,8 +78,8 @@ def run_site(
     loaded = read_loaded_keys(spark, loaded_keys_path) if loaded_keys_path else None
     history = read_exchange_history(spark, exchange_history_path) if exchange_history_path else None
     parsed = parse_site(spark, site, captures_path)
-    audits = []
-    for ds in datasets:
+
+    def load(ds: D.Dataset) -> DataFrame:
         rows = D.dataset_rows(parsed, ds)
         write_csv_snapshot(rows.select(*csv_columns(ds)), csv_root, ds.name, [*ds.csv_columns, "source_url"])
         audited = append_new(
@@ -78,8 +88,9 @@ def run_site(
             ds.columns,
             stored=stored_pairs_for(ds.name, loaded, history),
         )
-        audits.append(audited.select(F.lit(ds.name).alias("dataset"), *AUDIT_COLUMNS[1:]))
-    return reduce(DataFrame.unionByName, audits)
+        return audited.select(F.lit(ds.name).alias("dataset"), *AUDIT_COLUMNS[1:])
+
+    return reduce(DataFrame.unionByName, per_dataset(load, datasets))
 
 
 def run_registry(spark, captures_path, csv_root, history_root, loaded_keys_path=None, exchange_history_path=None):
@@ -109,8 +120,8 @@ def run_site_jdbc(
     loaded = read_loaded_keys(spark, loaded_keys_path) if loaded_keys_path else None
     history = read_exchange_history(spark, exchange_history_path) if exchange_history_path else None
     parsed = parse_site(spark, site, captures_path)
-    audits = []
-    for ds in datasets:
+
+    def load(ds: D.Dataset) -> DataFrame:
         rows = D.dataset_rows(parsed, ds)
         write_csv_snapshot(rows.select(*csv_columns(ds)), csv_root, ds.name, [*ds.csv_columns, "source_url"])
         audited = jdbc_append_new(
@@ -121,8 +132,9 @@ def run_site_jdbc(
             properties=properties,
             stored=stored_pairs_for(ds.name, loaded, history),
         )
-        audits.append(audited.select(F.lit(ds.name).alias("dataset"), *AUDIT_COLUMNS[1:]))
-    return reduce(DataFrame.unionByName, audits)
+        return audited.select(F.lit(ds.name).alias("dataset"), *AUDIT_COLUMNS[1:])
+
+    return reduce(DataFrame.unionByName, per_dataset(load, datasets))
 
 
 def store_contents(
@@ -183,8 +195,11 @@ def csv_snapshots(spark: SparkSession, root: str, out: str | None = None) -> Dat
     for site in ("registry", "routing"):
         parsed = parse_site(spark, site, tables.path(root, f"{site}_captures"))
         datasets = D.REGISTRY_DATASETS if site == "registry" else D.ROUTING_DATASETS
-        for ds in datasets:
+
+        def write(ds: D.Dataset, parsed: DataFrame = parsed) -> DataFrame:
             rows = D.dataset_rows(parsed, ds)
             write_csv_snapshot(rows.select(*csv_columns(ds)), out, ds.name, [*ds.csv_columns, "source_url"])
-            summaries.append(snapshot_summary(rows, ds.name))
+            return snapshot_summary(rows, ds.name)
+
+        summaries.extend(per_dataset(write, datasets))
     return reduce(DataFrame.unionByName, summaries)
