@@ -68,13 +68,16 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-11, max
     y = nodes.select("asn", F.lit(1.0 / n).alias("y")).checkpoint()
     prev = y
     for i in range(1, max_iter + 1):
-        contrib = (
-            e.join(y.select(F.col("asn").alias("src"), "y"), "src")
-            .groupBy(F.col("dst").alias("asn"))
-            .agg(F.sum(F.col("y") / F.col("outdeg")).alias("_in"))
+        # Every node receives a zero share, so nodes without in-edges keep
+        # the teleport term: one aggregation per step, no join to the nodes.
+        shares = e.join(y.select(F.col("asn").alias("src"), "y"), "src").select(
+            F.col("dst").alias("asn"), (F.col("y") / F.col("outdeg")).alias("_share")
         )
-        y = nodes.join(contrib, "asn", "left").select(
-            "asn", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("y")
+        zero = nodes.select("asn", F.lit(0.0).alias("_share"))
+        y = (
+            shares.unionByName(zero)
+            .groupBy("asn")
+            .agg((F.lit(base) + F.lit(damping) * F.sum("_share")).alias("y"))
         )
         if i % check_every == 0 or i == max_iter:
             y = y.checkpoint()
