@@ -17,9 +17,6 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": str(ARROW_BATCH_ROWS),
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # Date-partitioned history tables keep Date as text.
-    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
 }
 
 
