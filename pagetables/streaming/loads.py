@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagetables.operators.dedup import DEFAULT_KEYS, INSERTED, load_audit
 from pagetables.plans import datasets as D
+from pagetables.plans.jobs import per_dataset
 from pagetables.session import tune
 from pagetables.sinks.history import history_columns, read_history
 from pagetables.sources.captures import PAGES_SCHEMA, read_exchange_history, read_loaded_keys
@@ -133,8 +134,7 @@ def routing_stream_load(
         stored_all = index.select("dataset", *DEFAULT_KEYS)
         if loaded_keys is not None:
             stored_all = stored_all.unionByName(read_loaded_keys(spark, loaded_keys).select("dataset", *DEFAULT_KEYS))
-        new_keys = []
-        for ds in datasets:
+        def load_one(ds: D.Dataset) -> DataFrame:
             rows = D.dataset_rows(parsed, ds)
             stored = stored_all.filter(F.col("dataset") == ds.name).select(*DEFAULT_KEYS)
             audited = load_audit(rows, stored, order=ARRIVAL_ORDER).checkpoint(eager=True)
@@ -142,7 +142,10 @@ def routing_stream_load(
             inserted.select(*history_columns(ds.columns)).write.mode("append").partitionBy("Date").parquet(
                 f"{history_root.rstrip('/')}/{ds.name}"
             )
-            new_keys.append(inserted.select(F.lit(ds.name).alias("dataset"), "source_url", "row_key", "Date", "page_id"))
+            return inserted.select(F.lit(ds.name).alias("dataset"), "source_url", "row_key", "Date", "page_id")
+
+        # The key index is appended last, once every dataset's rows are stored.
+        new_keys = per_dataset(load_one, datasets)
         reduce(DataFrame.unionByName, new_keys).write.mode("append").parquet(key_index)
 
     return (
@@ -156,28 +159,51 @@ def routing_stream_load(
 
 # -- hourly capture counts --------------------------------------------------------
 LATENESS = "4 days"
+_HOUR_MICROS = 3_600_000_000
+
+
+def hour_end(ts) -> F.Column:
+    """End of the UTC hour holding ``ts`` (epoch arithmetic, so the session
+    time zone does not matter)."""
+    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(_HOUR_MICROS)) + F.lit(_HOUR_MICROS))
 
 
 def capture_rate_stream(spark: SparkSession, sources: dict, target: str, checkpoint: str) -> StreamingQuery:
     """Captures and html characters per site and UTC hour of ``fetched_at``.
 
-    Repeated deliveries are dropped (dedup state is evicted once the watermark
-    passes, as ``fetched_at`` is part of the dedup key); pages later than the
-    4-day allowance may be dropped. Each batch's updated windows are written
-    under its batch id; :func:`read_capture_rate` keeps each window's last
-    version.
+    The watermark is kept on each page's hour end with a delay of the 4-day
+    allowance plus one hour: since an hour end is at most an hour after its
+    captures, only a page whose hour ended more than 4 days before the latest
+    capture seen earlier can fall behind it. Repeated deliveries are dropped
+    by a dedup keyed on that hour end, whose state the watermark evicts, so
+    all state is bounded by the allowance. Each batch's updated windows are
+    written under its batch id; :func:`read_capture_rate` keeps each window's
+    last version.
     """
-    streams = [capture_stream(spark, folder).withColumn("site", F.lit(site)) for site, folder in sources.items()]
-    pages = reduce(DataFrame.unionByName, streams)
+    # Each site keeps its own watermark; the union's is the smaller of the two,
+    # so one site running ahead never makes the other's captures late.
+    streams = [
+        capture_stream(spark, folder)
+        .withColumn("site", F.lit(site))
+        .withColumn("_hour_end", hour_end("fetched_at"))
+        .withWatermark("_hour_end", f"{LATENESS} 1 hour")
+        for site, folder in sources.items()
+    ]
     counts = (
-        pages.withWatermark("fetched_at", LATENESS)
-        .dropDuplicates(["site", "page_id", "fetched_at"])
-        .groupBy("site", F.window("fetched_at", "1 hour").alias("w"))
+        reduce(DataFrame.unionByName, streams)
+        .dropDuplicates(["site", "page_id", "_hour_end"])
+        .groupBy("site", "_hour_end")
         .agg(
             F.count(F.lit(1)).alias("captures"),
             F.sum(F.coalesce(F.length("html"), F.lit(0))).alias("html_chars"),
         )
-        .select("site", F.col("w.start").alias("window_start"), "captures", "html_chars")
+        .select(
+            "site",
+            F.timestamp_micros(F.unix_micros("_hour_end") - F.lit(_HOUR_MICROS)).alias("window_start"),
+            "captures",
+            "html_chars",
+        )
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
