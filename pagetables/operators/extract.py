@@ -269,18 +269,6 @@ def with_parse(pages: DataFrame, spec: tuple, name: str = "parsed", html: str =
     return pages.withColumn(name, parse_column(html, spec)).drop(html)
 
 
-def explode_records(df: DataFrame, col: str, names: list[str]) -> DataFrame:
-    """One row per record of array column ``col``, with ``row_pos`` (0-based)
-    and one string column per field name, by position."""
-    exploded = df.select(
-        *[c for c in df.columns if c != col], F.posexplode(col).alias("row_pos", "_rec")
-    )
-    return exploded.select(
-        *[c for c in exploded.columns if c not in ("_rec",)],
-        *[F.get(F.col("_rec"), i).alias(n) for i, n in enumerate(names)],
-    ).drop("_rec").withColumn("row_pos", F.col("row_pos").cast("int"))
-
-
 # -- DataFrame operators -------------------------------------------------------
 def _parsed_once(pages: DataFrame, spec: tuple, keep=("page_id",)) -> DataFrame:
     """Parse, drop html, then keep each page_id once (copies are identical, so

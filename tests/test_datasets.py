@@ -93,3 +93,22 @@ def test_shape_operators(spark):
     shaped = shape_columns(df, drop=["m"], rename={"tmp": "t"}, order=["t", "page_id"])
     assert shaped.columns == ["t", "page_id"]
     assert stamp_date(df, when="2024-01-05").first().Date == "2024-01-05"
+
+
+def test_scan_pages_reads_tables_and_html_folders(spark, scratch):
+    import os
+
+    from pagetables.sources.captures import ok_pages, scan_captures, scan_pages
+
+    pages = pages_frame(spark, [(1, REG_URL, DAY, REGISTRY_PAGE), (2, REG_URL, DAY, None)])
+    table = os.path.join(scratch, "pages")
+    pages.write.parquet(table)
+    assert scan_pages(spark, table).count() == 2
+    folder = os.path.join(scratch, "html")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "7.html"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("<html>\r\n<body>x</body>\r\n</html>")
+    (row,) = scan_pages(spark, folder, format="html", fetched_at="2024-01-01 00:00:00").collect()
+    assert row.page_id == 7 and row.html == "<html>\r\n<body>x</body>\r\n</html>" and row.file_path.endswith("7.html")
+    scanned = scan_captures({"registry": scan_pages(spark, table)})
+    assert [r.page_id for r in ok_pages(scanned).collect()] == [1]
