@@ -2,9 +2,11 @@
 
 A :class:`Dataset` names the page extracts it needs, how raw values become its
 columns, its column orders and its key columns. All nine run through the same
-path: one parse per page for every dataset of a site (:func:`parse_pages`),
-then a narrow projection per dataset (:func:`dataset_rows`). Only the
-``page_id`` de-duplication shuffles, and it moves parse results, not html.
+path: one parse per page for every dataset of a site (:func:`parse_pages`,
+checkpointed once), then a narrow projection per dataset
+(:func:`dataset_rows`). The ``page_id`` de-duplication is the only shuffle,
+and it moves parse results, not html (a page table with fewer splits than
+cores is spread by ``page_id`` first, which that de-duplication then reuses).
 """
 
 from __future__ import annotations
