@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     return labels
 
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-11, max_iter: int = 400, check_every: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-11, max_iter: int = 400, check_every: int = 5) -> DataFrame:
     """``(asn, rank)``: the stationary random-walk rank with teleport
     ``1 - damping``, the rank of nodes without out-edges spread evenly.
 
