@@ -68,3 +68,12 @@ def test_speed_and_addresses(spark):
 def test_casefold_and_snapshot_name(spark):
     assert one(spark, C.casefold("s"), value="Straße IX") == "strasse ix"
     assert one(spark, C.snapshot_name("s"), value="2018-07-16") == "16_Jul_2018"
+
+
+def test_capture_status(spark):
+    from pagetables.sources.captures import capture_status
+
+    # Made-up page texts: null, blank (no-break space included), cut, closed in upper case.
+    values = [None, " \n ", "<html><body>cut", "<HTML><body>x</body></HTML>"]
+    df = spark.createDataFrame([(v,) for v in values], "html string")
+    assert [r[0] for r in df.select(capture_status("html")).collect()] == ["missing", "missing", "cut", "ok"]
