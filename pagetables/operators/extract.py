@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagetables.functions import htmltree as ht
+from pagetables.session import ARROW_BATCH_ROWS
 
 
 # -- declarative spec ----------------------------------------------------------
@@ -263,9 +264,18 @@ def spread_pages(pages: DataFrame) -> DataFrame:
     return pages
 
 
+def cap_arrow_batches(spark) -> None:
+    """Pages reach 300 KB, so Arrow batches to the parse are capped at
+    ``ARROW_BATCH_ROWS`` pages (a smaller setting is left alone)."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(key, "10000")) > ARROW_BATCH_ROWS:
+        spark.conf.set(key, str(ARROW_BATCH_ROWS))
+
+
 def with_parse(pages: DataFrame, spec: tuple, name: str = "parsed", html: str = "html") -> DataFrame:
     """``pages`` plus the parse struct, with the html column dropped: the page
     text is not carried past the parse, so later shuffles move only results."""
+    cap_arrow_batches(pages.sparkSession)
     return pages.withColumn(name, parse_column(html, spec)).drop(html)
 
 
