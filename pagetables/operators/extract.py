@@ -266,9 +266,11 @@ def spread_pages(pages: DataFrame) -> DataFrame:
 
 def cap_arrow_batches(spark) -> None:
     """Pages reach 300 KB, so Arrow batches to the parse are capped at
-    ``ARROW_BATCH_ROWS`` pages (a smaller setting is left alone)."""
+    ``ARROW_BATCH_ROWS`` pages (a smaller positive setting is left alone; zero
+    or less would mean no cap)."""
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if int(spark.conf.get(key, "10000")) > ARROW_BATCH_ROWS:
+    current = int(spark.conf.get(key, "10000"))
+    if current <= 0 or current > ARROW_BATCH_ROWS:
         spark.conf.set(key, str(ARROW_BATCH_ROWS))
 
 
