@@ -33,8 +33,9 @@ STRICT_TERMS = (
 # Terms that are common on unwanted sites and also occur on good ones.
 SOFT_TERMS = (
     "sex", "sexy", "nude", "nudes", "naked", "adult", "erotic", "fetish", "lingerie", "dating", "hookup",
-    "casino", "casinos", "poker", "betting", "jackpot", "slots", "viagra", "cialis", "pills", "payday",
+    "x", "casino", "casinos", "poker", "bet", "bets", "betting", "win", "jackpot", "slots", "viagra", "cialis", "pills", "payday",
     "torrent", "torrents", "crack", "cracked", "replica", "free", "download", "bonus", "cheap",
+    "spam", "farm",
 )
 
 
