@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetables.llm.words import PRIME, mix, shingles, words
+from pagetables.llm.words import PRIME, mix, shingles, small_batches, words
 
 EDIT_SHARE = 0.2
 # Random walks, outputs of each that make up one hash, and walks on which a
@@ -221,7 +221,7 @@ def find_leaks(
         search = Search(make_items(ids, part["text"].combine_chunks(), edit_share))
 
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches, "text"):
                 row, which, start, edits = np.array(search.leaks(batch["text"]), np.int64).reshape(-1, 4).T
                 yield pa.RecordBatch.from_arrays(
                     [batch["key"].take(pa.array(row)), ids.take(pa.array(which)), pa.array(start, pa.int32()), pa.array(edits, pa.int32())],

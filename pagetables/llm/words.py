@@ -10,6 +10,7 @@ letter. ASCII case is ignored, punctuation and white space only separate.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -66,6 +67,19 @@ def _hash_piece(folded: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np
     return mix((sums[stops] - sums[starts]) * down[starts])
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], text: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows with at most ``size`` bytes of text a batch, or one row, so
+    that arrays with an entry for each word stay small."""
+    for batch in batches:
+        reach = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        row = 0
+        while row < len(batch):
+            read = int(reach[row - 1]) if row else 0
+            stop = max(row + 1, int(np.searchsorted(reach, read + size, "right")))
+            yield batch.slice(row, stop - row)
+            row = stop
+
+
 def words(column: pa.Array) -> Words:
     """The words of a text column; a null text has none."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
