@@ -99,7 +99,7 @@ def row_key(*cols, sep: str = "") -> Column:
 def digits_to_long(col) -> Column:
     """A text of ASCII digits only as a number, else null."""
     c = _c(col)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def asn_of_url(url) -> Column:

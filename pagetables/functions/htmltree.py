@@ -25,14 +25,17 @@ CLOSES_P = frozenset(
         "ol p pre section summary table ul li dd dt"
     ).split()
 )
-# Elements whose text a reader never sees.
-HIDDEN = frozenset(("script", "style", "template", "noscript", "head", "title"))
+# Elements that hold no text for readers.
+HIDDEN = frozenset(("script", "style", "head"))
 # Elements that start a new line in rendered text.
 BLOCK = CLOSES_P | frozenset(
     "br tr td th li body html tbody thead tfoot caption option".split()
 )
 NO_TEXT = frozenset(("script", "style", "template"))
 _WS_RUN = re.compile(r"\s+")
+# A tag, comment or declaration, and the quoted values within a tag.
+_MARKUP = re.compile(r"<(?=[a-zA-Z/!?])")
+_TAG_END = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*+>""")
 
 
 class Node:
@@ -99,20 +102,34 @@ class _Builder(HTMLParser):
         if tag == "br":
             self.handle_starttag("br", [])
             return
+        if tag in ("body", "html"):
+            return  # what follows them still belongs to the body
         self._close_to((tag,))
 
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
 
+def without_cut_tag(html: str) -> str:
+    """The page up to a final tag or comment that was cut off. A ``<`` that
+    starts no tag is text, and a ``>`` in a quoted value does not end its tag."""
+    comment = html.rfind("<!--")
+    if comment >= 0 and html.find("-->", comment) < 0:
+        html = html[:comment]
+    start = html.rfind("<")
+    while start >= 0:
+        if _MARKUP.match(html, start):
+            if _TAG_END.match(html, start + 1):
+                return html
+            html = html[:start]
+        start = html.rfind("<", 0, start)
+    return html
+
+
 def parse(html: str) -> Node:
     """Parse a page into a tree rooted at a ``#document`` node."""
-    cut = html.rfind("<")
-    if cut >= 0 and html.find(">", cut) < 0:
-        # The page was cut inside its final tag: that partial tag is ignored.
-        html = html[:cut]
     builder = _Builder()
-    builder.feed(html)
+    builder.feed(without_cut_tag(html))
     builder.close()
     return builder.root
 
@@ -180,9 +197,9 @@ def visible_text(root: Node) -> str:
     at block elements and ``br``, whitespace runs collapsed within a line."""
     start = next((e for e in iter_elements(root) if e.tag == "body"), root)
     lines, cur = [], []
-    stack = [iter(start.children)]
+    stack = [(start, iter(start.children))]
     while stack:
-        for child in stack[-1]:
+        for child in stack[-1][1]:
             if isinstance(child, str):
                 cur.append(child)
             elif child.tag in HIDDEN:
@@ -191,11 +208,10 @@ def visible_text(root: Node) -> str:
                 if child.tag in BLOCK:
                     lines.append("".join(cur))
                     cur = []
-                stack.append(iter(child.children))
+                stack.append((child, iter(child.children)))
                 break
         else:
-            stack.pop()
-            if cur:
+            if stack.pop()[0].tag in BLOCK:
                 lines.append("".join(cur))
                 cur = []
     lines.append("".join(cur))

@@ -38,9 +38,7 @@ def first_per_key(df: DataFrame, keys=DEFAULT_KEYS, order=DEFAULT_ORDER) -> Data
 
 def stored_pairs(existing: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
     """Distinct stored keys; repeated stored rows count once."""
-    return existing.select(*keys).filter(
-        F.coalesce(*[F.col(k).isNull() for k in keys]) == F.lit(False)
-    ).distinct()
+    return existing.select(*keys).dropna().distinct()
 
 
 def new_rows(df: DataFrame, existing: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
@@ -55,17 +53,16 @@ def load_audit(df: DataFrame, existing: DataFrame, keys=DEFAULT_KEYS, order=DEFA
     Inserted rows equal :func:`new_rows` of :func:`first_per_key`, and
     inserted plus duplicate equals the input. The first position per key comes
     from a combinable ``min`` aggregate (one candidate per key per task) rather
-    than a window over whole key groups, so a key holding a large share of all
-    rows never lands in one task; the join back is split by AQE's skew handling.
+    than a window over whole key groups. Rows then meet the winners by position,
+    which is unique, so a key holding a large share of all rows is spread evenly.
     """
-    order_struct = F.struct(*[F.col(c) for c in order])
+    position = F.struct(*[F.col(c) for c in order])
     winners = (
         df.groupBy(*keys)
-        .agg(F.min(order_struct).alias("_win"))
-        .join(stored_pairs(existing, keys).withColumn("_stored", F.lit(True)), list(keys), "left")
-        .filter(F.col("_stored").isNull())
-        .select(*keys, "_win")
+        .agg(F.min(position).alias("_win"))
+        .join(stored_pairs(existing, keys), list(keys), "left_anti")
+        .select("_win")
     )
-    marked = df.withColumn("_pos", order_struct).join(winners, list(keys), "left")
-    status = F.when(F.col("_win").isNotNull() & (F.col("_pos") == F.col("_win")), F.lit(INSERTED))
-    return marked.withColumn("status", status.otherwise(F.lit(DUPLICATE))).select(*df.columns, "status")
+    marked = df.withColumn("_pos", position).join(winners, F.col("_pos") == F.col("_win"), "left")
+    status = F.when(F.col("_win").isNotNull(), F.lit(INSERTED)).otherwise(F.lit(DUPLICATE))
+    return marked.withColumn("status", status).select(*df.columns, "status")

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagetables.functions import htmltree as ht
-from pagetables.session import ARROW_BATCH_ROWS
 
 
 # -- declarative spec ----------------------------------------------------------
@@ -124,10 +123,18 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
 
 
 # -- per-page evaluation (runs in Python workers) -----------------------------
-def _records(section, ex: Extract):
+class Matchers(dict):
+    """The predicate of each selector, compiled when it is first asked for."""
+
+    def __missing__(self, sel: Sel):
+        self[sel] = sel.matcher()
+        return self[sel]
+
+
+def _records(section, ex: Extract, matchers: Matchers):
     if ex.layout == GRID:
-        cell_match = ex.cell.matcher()
-        rows = ht.find_all(section, ex.row.matcher())
+        cell_match = matchers[ex.cell]
+        rows = ht.find_all(section, matchers[ex.row])
     else:
         rows = ht.table_body_rows(section)
     out = []
@@ -142,12 +149,12 @@ def _records(section, ex: Extract):
         values = []
         for f in ex.fields:
             cell = cells[f.cell] if 0 <= f.cell < len(cells) else None
-            values.append(_field(cell, f))
+            values.append(_field(cell, f, matchers))
         out.append(values)
     return out
 
 
-def _field(cell, f: Field):
+def _field(cell, f: Field, matchers: Matchers):
     if cell is None:
         return None
     if f.kind == "text":
@@ -158,7 +165,7 @@ def _field(cell, f: Field):
             return None
         return ht.text(link) if f.kind == "link_text" else link.attrs.get("href")
     if f.kind == "find":
-        return ht.text(ht.find(cell, f.sel.matcher()))
+        return ht.text(ht.find(cell, matchers[f.sel]))
     if f.kind == "lines":
         return f.sep.join(ht.split_lines(cell))
     raise ValueError(f"unknown field kind {f.kind!r}")
@@ -167,12 +174,12 @@ def _field(cell, f: Field):
 _A = ht.matcher(tag="a")
 
 
-def _labels(section, ex: Extract):
-    rows = ht.find_all(section, ex.row.matcher())
+def _labels(section, ex: Extract, matchers: Matchers):
+    rows = ht.find_all(section, matchers[ex.row])
     row_texts = [ht.text(r) for r in rows]
     values = []
     for label, value_sel in ex.labels:
-        match = value_sel.matcher()
+        match = matchers[value_sel]
         value = None
         for row, row_text in zip(rows, row_texts):
             if label in row_text:
@@ -184,8 +191,10 @@ def _labels(section, ex: Extract):
     return values
 
 
-def evaluate(html: str | None, spec: tuple) -> dict:
-    """All extracts of ``spec`` for one page; every value null for null html."""
+def evaluate(html: str | None, spec: tuple, matchers: Matchers | None = None) -> dict:
+    """All extracts of ``spec`` for one page; every value null for null html.
+    Pages of a batch share their ``matchers``."""
+    matchers = Matchers() if matchers is None else matchers
     if html is None:
         return {ex.name: None for ex in spec}
     root = ht.parse(html)
@@ -193,7 +202,7 @@ def evaluate(html: str | None, spec: tuple) -> dict:
 
     def section(sel):
         if sel not in found:
-            found[sel] = ht.find(root, sel.matcher())
+            found[sel] = ht.find(root, matchers[sel])
         return found[sel]
 
     out = {}
@@ -213,9 +222,9 @@ def evaluate(html: str | None, spec: tuple) -> dict:
         elif sec is None:
             out[ex.name] = None
         elif ex.kind == "records":
-            out[ex.name] = _records(sec, ex)
+            out[ex.name] = _records(sec, ex, matchers)
         elif ex.kind == "labels":
-            out[ex.name] = _labels(sec, ex)
+            out[ex.name] = _labels(sec, ex, matchers)
     return out
 
 
@@ -241,43 +250,20 @@ def parse_column(html: Column | str, spec: tuple) -> Column:
     _register_by_value()
 
     def parse_batch(pages: pa.Array) -> pa.Array:
-        rows = [evaluate(h, spec) for h in pages.to_pylist()]
+        matchers = Matchers()
+        rows = [evaluate(page.as_py(), spec, matchers) for page in pages]
         return pa.array(rows, type=atype)
 
     udf = F.arrow_udf(parse_batch, stype)
     return udf(F.col(html) if isinstance(html, str) else html)
 
 
-def spread_pages(pages: DataFrame) -> DataFrame:
-    """Pages laid out so the parse can use every core.
-
-    A page table with fewer input splits than the cluster's parallelism (a
-    small table stored as one row group) is hash-partitioned by ``page_id``;
-    the later ``page_id`` de-duplication then needs no further shuffle. Large
-    inputs, which already have many splits, are left as they are, so their
-    html is never shuffled.
-    """
-    spark = pages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores, "page_id")
-    return pages
-
-
-def cap_arrow_batches(spark) -> None:
-    """Pages reach 300 KB, so Arrow batches to the parse are capped at
-    ``ARROW_BATCH_ROWS`` pages (a smaller positive setting is left alone; zero
-    or less would mean no cap)."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    current = int(spark.conf.get(key, "10000"))
-    if current <= 0 or current > ARROW_BATCH_ROWS:
-        spark.conf.set(key, str(ARROW_BATCH_ROWS))
-
-
 def with_parse(pages: DataFrame, spec: tuple, name: str = "parsed", html: str = "html") -> DataFrame:
     """``pages`` plus the parse struct, with the html column dropped: the page
-    text is not carried past the parse, so later shuffles move only results."""
-    cap_arrow_batches(pages.sparkSession)
+    text is not carried past the parse, so later shuffles move only results.
+
+    Pages are parsed where they lie. A table stored in fewer splits than the
+    cluster has cores can be repartitioned by the caller first."""
     return pages.withColumn(name, parse_column(html, spec)).drop(html)
 
 
@@ -286,7 +272,7 @@ def _parsed_once(pages: DataFrame, spec: tuple, keep=("page_id",)) -> DataFrame:
     """Parse, drop html, then keep each page_id once (copies are identical, so
     the parse results are too; the shuffle moves results, not pages)."""
     cols = list(dict.fromkeys([*keep, "page_id", "html"]))
-    return with_parse(spread_pages(pages.select(*cols)), spec).dropDuplicates(["page_id"])
+    return with_parse(pages.select(*cols), spec).dropDuplicates(["page_id"])
 
 
 def extract_section(pages: DataFrame, section: Sel, keep=("page_id",)) -> DataFrame:
@@ -365,14 +351,6 @@ def extract_labeled_fields(pages: DataFrame, section: Sel, row: Sel, fields: tup
     return parsed.select(*keep, F.map_from_arrays(labels, F.col("parsed._labels")).alias("fields"))
 
 
-def labeled_record(pages: DataFrame, section: Sel, row: Sel, fields: tuple, names: dict, keep=("page_id",)) -> DataFrame:
-    """:func:`extract_labeled_fields` widened to one column per label
-    (``names`` maps label to column name)."""
-    from pagetables.operators.shape import record_to_row
-
-    return record_to_row(extract_labeled_fields(pages, section, row, fields, keep), "fields", names, keep)
-
-
 def extract_visible_text(pages: DataFrame, keep=("page_id",)) -> DataFrame:
     """Visible text per page (null for null html)."""
     ex = Extract(name="_visible", kind="visible")
@@ -380,14 +358,9 @@ def extract_visible_text(pages: DataFrame, keep=("page_id",)) -> DataFrame:
 
 
 def filter_has_section(pages: DataFrame, section: Sel) -> DataFrame:
-    """Pages that contain ``section``, with all their columns; each page_id once.
-
-    A cheap substring test on the raw html skips parsing pages that cannot
-    hold the section; the parse then confirms it."""
+    """Pages that contain ``section``, with all their columns; each page_id once."""
     ex = Extract(name="_has", kind="has", section=section)
     candidates = pages.filter(F.col("html").isNotNull())
-    if section.id is not None:
-        candidates = candidates.filter(F.col("html").contains(section.id))
     flagged = candidates.withColumn("_has", parse_column("html", (ex,)).getField("_has"))
     kept = flagged.filter(F.col("_has")).drop("_has")
     return kept.dropDuplicates(["page_id"])

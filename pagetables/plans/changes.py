@@ -19,6 +19,7 @@ from pagetables.plans import datasets as D
 from pagetables.plans import tables
 from pagetables.plans.daily import day_capture_rows, latest_pages
 from pagetables.session import scratch_folder
+from pagetables.sinks.history import latest_version
 
 
 def day_pairs(days: DataFrame, by=("source_url",)) -> DataFrame:
@@ -185,13 +186,21 @@ def merge_validity(state: DataFrame, spans: DataFrame) -> DataFrame:
     return merged.select(*SPAN_COLUMNS)
 
 
-def port_validity(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
-    """Validity spans of every exchange port over the captured days, merged
-    into a state table (a fresh folder under the checkpoint root unless
-    given) and read back from it."""
+def port_validity(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """Validity spans of every exchange port over the captured days, merged into a
+    state table and read back from it.
+
+    Every run writes the merged state as a new version under ``state_root`` (a fresh
+    folder under the checkpoint root unless given) and starts from the latest
+    complete one, so a stopped run leaves the state as it was, and a run over the
+    same captures stores the same rows again."""
     rows, days = day_capture_rows(spark, root, D.REGISTRY_EXCHANGES)
     spans = validity_spans(rows, days)
-    state_path = state_path or scratch_folder(spark, "port_validity_state")
+    state_root = state_root or scratch_folder(spark, "port_validity_state")
+    version = latest_version(spark, state_root)
     state = spark.createDataFrame([], spans.schema)
-    merge_validity(state, spans).write.mode("errorifexists").parquet(state_path)
-    return spark.read.parquet(state_path).select(*SPAN_COLUMNS)
+    if version is not None:
+        state = spark.read.schema(spans.schema).parquet(f"{state_root}/version={version}")
+    written = f"{state_root}/version={0 if version is None else version + 1}"
+    merge_validity(state, spans).write.mode("overwrite").parquet(written)
+    return spark.read.schema(spans.schema).parquet(written).select(*SPAN_COLUMNS)

@@ -5,8 +5,7 @@ columns, its column orders and its key columns. All nine run through the same
 path: one parse per page for every dataset of a site (:func:`parse_pages`,
 checkpointed once), then a narrow projection per dataset
 (:func:`dataset_rows`). The ``page_id`` de-duplication is the only shuffle,
-and it moves parse results, not html (a page table with fewer splits than
-cores is spread by ``page_id`` first, which that de-duplication then reuses).
+and it moves parse results, not html.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pagetables.functions import columns as C
 from pagetables.operators.shape import stamp_date
 from pagetables.session import checkpoint_root
-from pagetables.operators.extract import GRID, TABLE, Extract, Field, Sel, spread_pages, with_parse
+from pagetables.operators.extract import GRID, TABLE, Extract, Field, Sel, with_parse
 
 LINEAGE = ("page_id", "source_url", "fetched_at", "row_pos")
 
@@ -305,7 +304,7 @@ def parse_pages(pages: DataFrame, datasets, extra: tuple = (), dedupe: bool = Tr
     pages = pages.select("page_id", "source_url", "fetched_at", "html").withColumn(
         "has_html", F.col("html").isNotNull()
     )
-    parsed = with_parse(spread_pages(pages), spec_for(datasets, extra))
+    parsed = with_parse(pages, spec_for(datasets, extra))
     if dedupe:
         parsed = parsed.dropDuplicates(["page_id"])
     return stamp_date(parsed).checkpoint(eager=True)

@@ -9,9 +9,12 @@ lost executor recomputes at most a few steps.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetables.operators.components import connected_components
 from pagetables.plans import datasets as D
 from pagetables.plans import tables
 from pagetables.plans.daily import latest_pages
@@ -21,29 +24,6 @@ from pagetables.session import checkpoint_root
 DAMPING = 0.85
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(asn, component)``: the smallest node of each node's undirected
-    component, by min-label propagation (rounds = component diameter)."""
-    checkpoint_root(edges.sparkSession)
-    und = edges.select(F.col("own").alias("src"), F.col("peer").alias("dst")).unionByName(
-        edges.select(F.col("peer").alias("src"), F.col("own").alias("dst"))
-    ).distinct().checkpoint()
-    labels = und.groupBy(F.col("src").alias("asn")).agg(F.least(F.col("src"), F.min("dst")).alias("component"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        offered = und.join(labels, und.src == labels.asn).select(F.col("dst").alias("asn"), "component")
-        updated = (
-            labels.unionByName(offered).groupBy("asn").agg(F.min("component").alias("component")).checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("component", "_old"), "asn").filter(
-            F.col("component") < F.col("_old")
-        ).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels
-
-
 def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-11, max_iter: int = 400, check_every: int = 5) -> DataFrame:
     """``(asn, rank)``: the stationary random-walk rank with teleport
     ``1 - damping``, the rank of nodes without out-edges spread evenly.
@@ -89,19 +69,22 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-11, max
             prev = y
             if delta is not None and delta < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_iter} steps")
     total = y.agg(F.sum("y")).first()[0]
     return y.select("asn", (F.col("y") / F.lit(total)).alias("rank"))
 
 
-def hop_distances(edges: DataFrame, start: int, max_rounds: int = 1000) -> DataFrame:
+def hop_distances(edges: DataFrame, start: int) -> DataFrame:
     """``(asn, hops)`` of every node reachable from ``start`` along directed
-    edges: breadth-first frontier expansion, one join per hop."""
+    edges: breadth-first frontier expansion, one join per hop, until a hop
+    reaches no new node."""
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = edges.select("own", "peer").distinct().checkpoint()
     seen = spark.createDataFrame([(int(start), 0)], "asn bigint, hops int")
     frontier = seen
-    for hop in range(1, max_rounds + 1):
+    for hop in count(1):
         reached = (
             frontier.join(e, frontier.asn == e.own)
             .select(F.col("peer").alias("asn"))
@@ -119,7 +102,7 @@ def hop_distances(edges: DataFrame, start: int, max_rounds: int = 1000) -> DataF
 
 def peer_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected groups of the undirected peering graph."""
-    return connected_components(peer_edges(spark, root))
+    return connected_components(peer_edges(spark, root), "own", "peer").withColumnRenamed("node", "asn")
 
 
 def peer_rank(spark: SparkSession, root: str) -> DataFrame:

@@ -12,14 +12,13 @@ from pagetables.session import scratch_folder
 from pagetables.sources import captures as S
 
 
-def capture_scan(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
-    """Both capture tables, each capture once, marked ok, missing or cut;
-    pages that are not ok go to a quarantine table (a fresh folder under the
-    checkpoint root unless ``quarantine_path`` is given)."""
-    quarantine_path = quarantine_path or scratch_folder(spark, "capture_quarantine")
-    return S.capture_scan(
-        spark, tables.path(root, "registry_captures"), tables.path(root, "routing_captures"), quarantine_path
-    )
+def capture_scan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Both capture tables, each capture once, marked ok, missing or cut. Under
+    ``out`` (a fresh folder under the checkpoint root unless given), ok pages go to
+    ``pages`` for extraction and the others to ``quarantine``."""
+    out = out or scratch_folder(spark, "capture_scan")
+    captures = [tables.path(root, f"{site}_captures") for site in S.SITES]
+    return S.capture_scan(spark, *captures, f"{out}/pages", f"{out}/quarantine")
 
 
 def capture_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -97,13 +96,6 @@ def extraction_health(spark: SparkSession, root: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
-def html_files(spark: SparkSession, folder: str, index: DataFrame) -> DataFrame:
-    """Pages recovered from a folder of ``<page_id>.html`` files, with the
-    capture URL and time from ``index``; the file path is kept as lineage."""
-    return S.scan_html_files(spark, folder, index=index)
-
-
-
 # What capture_scan returns, as SQL over the capture tables.
 CAPTURE_SCAN_SQL = """
 WITH pages AS (

@@ -13,6 +13,7 @@ from pagetables.plans import datasets as D
 from pagetables.plans import tables
 from pagetables.plans.daily import latest_pages
 from pagetables.session import scratch_folder
+from pagetables.sinks.history import append_new
 
 
 def _prefix_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +36,7 @@ def multi_origin_prefixes(spark: SparkSession, root: str) -> DataFrame:
     return grouped.filter(F.col("origins") >= 2)
 
 
-IPV4_PREFIX = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})/([0-9]{1,2})$"
+IPV4_PREFIX = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})/([0-9]{1,2})\z"
 
 
 def parse_ipv4_prefix(col) -> tuple:
@@ -55,9 +56,10 @@ def covering_prefixes(spark: SparkSession, root: str) -> DataFrame:
     """For each IPv4 prefix, the less specific prefixes of other networks that
     contain it on the same day.
 
-    Each prefix is expanded to its (at most 32) enclosing ranges, one per
-    shorter length, and equi-joined with the listed prefixes on (Date, length,
-    range start): no range join, and the expansion is bounded per row.
+    Each prefix is expanded to its enclosing ranges, one per shorter length that
+    is listed on its day (at most 32), and equi-joined with the listed prefixes on
+    (Date, length, range start): no range join, and the expansion is bounded per
+    row.
     """
     rows = D.build_dataset(tables.routing_captures(spark, root), "routing_prefixes_v4")
     valid, address, length, start = parse_ipv4_prefix("Prefix")
@@ -68,9 +70,9 @@ def covering_prefixes(spark: SparkSession, root: str) -> DataFrame:
         .drop("_ok")
         .distinct()
     )
-    ancestors = listed.select(
-        "Date", "prefix", "source_url", "_addr", F.explode(F.sequence(F.lit(0), F.col("_len") - 1)).alias("cover_len")
-    ).filter(F.col("cover_len").isNotNull())
+    lengths = listed.groupBy("Date").agg(F.collect_set("_len").alias("_lengths"))  # at most 33 a day
+    shorter = F.filter("_lengths", lambda n: n < F.col("_len"))
+    ancestors = listed.join(lengths, "Date").select("Date", "prefix", "source_url", "_addr", F.explode(shorter).alias("cover_len"))
     ancestors = ancestors.withColumn(
         "cover_start",
         F.col("_addr") - F.pmod(F.col("_addr"), F.pow(F.lit(2), 32 - F.col("cover_len")).cast("bigint")),
@@ -212,11 +214,14 @@ def quarantine_addresses(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, bad
 
 
-def address_quarantine(spark: SparkSession, root: str, side_table: str | None = None) -> DataFrame:
-    """Malformed port addresses of registry exchange rows, also written to a
-    side table (a fresh folder under the checkpoint root unless given)."""
+def address_quarantine(spark: SparkSession, root: str, side_table: str | None = None, history: str | None = None) -> DataFrame:
+    """Malformed port addresses of registry exchange rows, written to a side
+    table, while the valid rows go on to the load: those not stored yet are
+    appended to ``history``. Both are fresh folders under the checkpoint root
+    unless given."""
     rows = D.build_dataset(tables.registry_captures(spark, root), "registry_exchanges")
-    bad = quarantine_addresses(rows)[1]
+    valid, bad = quarantine_addresses(rows)
     side_table = side_table or scratch_folder(spark, "address_quarantine")
     bad.write.mode("errorifexists").parquet(side_table)
+    append_new(valid, history or scratch_folder(spark, "valid_exchanges"), D.REGISTRY_EXCHANGES.columns)
     return spark.read.parquet(side_table)

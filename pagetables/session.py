@@ -8,26 +8,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Pages reach 300 KB, so Arrow batches to the parse UDF are capped by rows:
-# 128 pages is at most ~40 MB per batch per task.
-ARROW_BATCH_ROWS = 128
-
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": str(ARROW_BATCH_ROWS),
 }
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply the settings the extraction and load jobs need (runtime SQL
-    settings only, so an existing session can be tuned)."""
-    for key, value in RECOMMENDED.items():
-        spark.conf.set(key, value)
-    return spark
-
-
 def local_session(
     app: str = "pagetables", cores: str = "*", shuffle_partitions: int = 8, checkpoint_dir: str | None = None
 ) -> SparkSession:

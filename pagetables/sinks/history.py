@@ -32,6 +32,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """The highest N of the completely written tables ``<root>/version=N``."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/version=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found or ()), default=None)
+
+
 def read_history(spark: SparkSession, path: str, data_columns) -> DataFrame:
     """A history table with its text schema; a table not written yet is empty."""
     schema = history_schema(data_columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,39 +119,32 @@ def capture_status(html) -> F.Column:
 
 
 def scan_captures(captures: dict[str, DataFrame]) -> DataFrame:
-    """Both capture tables as one with a ``site`` column, each (site, page_id)
-    once, classified by :func:`capture_status`.
-
-    Repeated deliveries are identical, so ``dropDuplicates`` may keep any copy.
-    """
+    """Both capture tables as one with a ``site`` column, every delivery
+    classified by :func:`capture_status`, with its html."""
     frames = [df.withColumn("site", F.lit(site)) for site, df in captures.items()]
-    allpages = frames[0]
-    for df in frames[1:]:
-        allpages = allpages.unionByName(df)
     return (
-        allpages.dropDuplicates(["site", "page_id"])
+        reduce(DataFrame.unionByName, frames)
         .withColumn("status", capture_status("html"))
         .withColumn("n_chars", F.length("html").cast("bigint"))
     )
 
 
-def capture_scan(spark: SparkSession, registry_path: str, routing_path: str, quarantine_path: str | None = None) -> DataFrame:
+def capture_scan(spark: SparkSession, registry_path: str, routing_path: str, pages_path: str, quarantine_path: str) -> DataFrame:
     """Capture inventory: one row per (site, page_id) with its status and size.
 
-    Pages that are not ``ok`` are written to ``quarantine_path`` (html kept)
-    when given; the result keeps html only for ``ok`` pages' downstream use.
+    Pages fit for extraction go to ``pages_path`` and the others to
+    ``quarantine_path``, both with their html. Repeated deliveries are identical,
+    so the inventory may keep any copy; it shuffles no html. A page table keeps
+    repeats, which every extraction drops after its parse.
     """
     scanned = scan_captures(
         {"registry": read_captures(spark, registry_path), "routing": read_captures(spark, routing_path)}
     )
-    if quarantine_path is not None:
-        (
-            scanned.filter(F.col("status") != "ok")
-            .write.mode("overwrite")
-            .partitionBy("site")
-            .parquet(quarantine_path)
-        )
-    return scanned.select("site", "page_id", "source_url", "fetched_at", "status", "n_chars")
+    ok_pages(scanned).write.mode("errorifexists").partitionBy("site").parquet(pages_path)
+    bad = scanned.filter(F.col("status") != "ok")
+    bad.dropDuplicates(["site", "page_id"]).write.mode("errorifexists").partitionBy("site").parquet(quarantine_path)
+    inventory = scanned.select("site", "page_id", "source_url", "fetched_at", "status", "n_chars")
+    return inventory.dropDuplicates(["site", "page_id"])
 
 
 def ok_pages(scanned: DataFrame) -> DataFrame:

@@ -15,18 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagetables.functions.columns import stringify
 from pagetables.operators.dedup import DEFAULT_KEYS, INSERTED, load_audit
 from pagetables.plans import datasets as D
 from pagetables.plans.jobs import per_dataset
-from pagetables.session import tune
+
 from pagetables.sinks.history import history_columns, read_history
 from pagetables.sources.captures import PAGES_SCHEMA, read_exchange_history, read_loaded_keys
 
 ARRIVAL_ORDER = ("page_id", "row_pos")
+AUDIT_COLUMNS = ("batch_id", "page_id", "source_url", "row_pos", "row_key", "status")
+AUDIT_SCHEMA = "batch_id bigint, page_id bigint, source_url string, row_pos int, row_key string, status string"
 
 
-def capture_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """Captures arriving as Parquet files in ``folder`` (explicit schema)."""
+def capture_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1000) -> DataFrame:
+    """Captures arriving as Parquet files in ``folder`` (explicit schema). Every
+    batch looks up the stored keys once, so batches should not be small."""
     return (
         spark.readStream.schema(PAGES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -68,6 +72,11 @@ def dedup_capture_stream(spark: SparkSession, source: str, target: str, checkpoi
     )
 
 
+def _as_text(columns) -> list:
+    """Stored values: text, with missing written ``None`` as in the batch load."""
+    return [stringify(c).alias(c) for c in columns]
+
+
 # -- exchange ports into the exchange history -----------------------------------
 def exchange_stream_load(
     spark: SparkSession,
@@ -82,24 +91,29 @@ def exchange_stream_load(
 
     Stored keys are those of ``target`` and of ``stored_history``. The first
     arriving row of a key (smallest page_id, then row_pos) is the one kept.
-    Each batch's audit is written to ``audit_path`` under its batch id.
+    Each batch's audit is written to ``audit_path`` under its batch id before its
+    rows are appended. A batch that runs again after a stop keeps the audit that it
+    has, and appends those of the audit's inserted rows that are still missing.
     """
-    tune(spark)
     ds = D.REGISTRY_EXCHANGES
     cols = history_columns(ds.columns)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         rows = D.dataset_rows(D.parse_pages(_batch_pages(batch), (ds,), dedupe=False), ds)
+        written = _read_or_empty(spark, audit_path, AUDIT_SCHEMA).filter(F.col("batch_id") == batch_id)
         stored = read_history(spark, target, ds.columns).select(*DEFAULT_KEYS)
-        if stored_history is not None:
-            stored = stored.unionByName(read_exchange_history(spark, stored_history).select(*DEFAULT_KEYS))
-        audited = load_audit(rows, stored, order=ARRIVAL_ORDER).checkpoint(eager=True)
-        audited.select(
-            F.lit(batch_id).alias("batch_id"), "page_id", "source_url", "row_pos", "row_key", "status"
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-            audit_path
-        )
-        audited.filter(F.col("status") == INSERTED).select(*cols).write.mode("append").parquet(target)
+        if written.isEmpty():
+            known = stored
+            if stored_history is not None:
+                known = known.unionByName(read_exchange_history(spark, stored_history).select(*DEFAULT_KEYS))
+            audited = load_audit(rows, known, order=ARRIVAL_ORDER).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            audited.select(*AUDIT_COLUMNS).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("batch_id").parquet(audit_path)
+            written = _read_or_empty(spark, audit_path, AUDIT_SCHEMA).filter(F.col("batch_id") == batch_id)
+        inserted = written.filter(F.col("status") == INSERTED).select(*ARRIVAL_ORDER)
+        missing = rows.join(inserted, list(ARRIVAL_ORDER), "left_semi").join(stored, list(DEFAULT_KEYS), "left_anti")
+        missing.select(*_as_text(cols)).write.mode("append").parquet(target)
 
     return (
         capture_stream(spark, source)
@@ -124,8 +138,11 @@ def routing_stream_load(
 ) -> StreamingQuery:
     """Extract the six routing datasets from arriving captures (one parse per
     page), append each dataset's unseen rows to its history under
-    ``history_root`` and their keys to ``key_index``."""
-    tune(spark)
+    ``history_root`` and their keys to ``key_index``.
+
+    The key index is written last and decides which keys are new. A batch that runs
+    again after a stop finds the same new keys, appends only the rows that a
+    dataset's own history still lacks, and completes the index."""
     datasets = D.ROUTING_DATASETS
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -134,14 +151,16 @@ def routing_stream_load(
         stored_all = index.select("dataset", *DEFAULT_KEYS)
         if loaded_keys is not None:
             stored_all = stored_all.unionByName(read_loaded_keys(spark, loaded_keys).select("dataset", *DEFAULT_KEYS))
+
         def load_one(ds: D.Dataset) -> DataFrame:
             rows = D.dataset_rows(parsed, ds)
             stored = stored_all.filter(F.col("dataset") == ds.name).select(*DEFAULT_KEYS)
             audited = load_audit(rows, stored, order=ARRIVAL_ORDER).checkpoint(eager=True)
             inserted = audited.filter(F.col("status") == INSERTED)
-            inserted.select(*history_columns(ds.columns)).write.mode("append").partitionBy("Date").parquet(
-                f"{history_root.rstrip('/')}/{ds.name}"
-            )
+            path = f"{history_root.rstrip('/')}/{ds.name}"
+            written = read_history(spark, path, ds.columns).select(*DEFAULT_KEYS)
+            missing = inserted.join(written, list(DEFAULT_KEYS), "left_anti")
+            missing.select(*_as_text(history_columns(ds.columns))).write.mode("append").partitionBy("Date").parquet(path)
             return inserted.select(F.lit(ds.name).alias("dataset"), "source_url", "row_key", "Date", "page_id")
 
         # The key index is appended last, once every dataset's rows are stored.
