@@ -66,10 +66,10 @@ def make_items(ids: pa.Array, texts: pa.Array, edit_share: float) -> Items:
 
 def embed(hashes: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Sampled hash of every walk over every window, shaped (walks, windows)."""
-    rng = np.random.default_rng(11)
     steps = 3 * int(size.max())
-    turns = mix(rng.integers(1, 1 << 62, (WALKS, steps), dtype=np.uint64)) | np.uint64(1)
-    spots = np.sort(rng.random((SAMPLED, WALKS)), axis=0)
+    # A walk's turns depend on the step alone, not on what else is embedded.
+    turns = mix(np.arange(WALKS, dtype=np.uint64)[:, None] << np.uint64(32) | np.arange(1, steps + 1, dtype=np.uint64)) | np.uint64(1)
+    spots = np.random.default_rng(11).random((SAMPLED, WALKS))
     sampled = (spots[:, :, None] * (3 * size)[None, None, :]).astype(int)
     at = np.zeros((WALKS, len(start)), np.int64)
     found = np.zeros((WALKS, len(start)), np.uint64)

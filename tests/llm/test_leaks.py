@@ -54,5 +54,13 @@ def test_leaks(spark):
     assert find_leaks(table.limit(0), benchmark).collect() == []
 
 
+def test_items_are_found_whatever_else_is_searched(spark):
+    items = {i: text(f"item{i}", 15 + 4 * i) for i in range(10)}
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id bigint, text string")
+    for i in (0, 3, 6):
+        table = spark.createDataFrame([(1, " ".join(text("before", 90) + items[i] + text("after", 90)))], "doc_id bigint, text string")
+        assert [tuple(r) for r in find_leaks(table, benchmark).collect()] == [(1, i, 90, 0)]
+
+
 def test_words_cross_no_border():
     assert len(words(pa.array(["ab", "cd"])).hashes) == 2
