@@ -56,6 +56,11 @@ def per_dataset(load, datasets) -> list:
         return [f.result() for f in futures]
 
 
+def captured_days(parsed: DataFrame) -> list[str]:
+    """The UTC days on which a site was captured, whatever the pages hold."""
+    return [row.Date for row in parsed.select("Date").distinct().collect()]
+
+
 def parse_site(spark: SparkSession, site: str, captures_path: str) -> DataFrame:
     """All datasets' extracts of a site, one parse per page, checkpointed."""
     pages = read_captures(spark, captures_path)
@@ -77,10 +82,11 @@ def run_site(
     loaded = read_loaded_keys(spark, loaded_keys_path) if loaded_keys_path else None
     history = read_exchange_history(spark, exchange_history_path) if exchange_history_path else None
     parsed = parse_site(spark, site, captures_path)
+    days = captured_days(parsed)
 
     def load(ds: D.Dataset) -> DataFrame:
         rows = D.dataset_rows(parsed, ds)
-        write_csv_snapshot(rows.select(*csv_columns(ds)), csv_root, ds.name, [*ds.csv_columns, "source_url"])
+        write_csv_snapshot(rows.select(*csv_columns(ds)), csv_root, ds.name, [*ds.csv_columns, "source_url"], days)
         audited = append_new(
             rows,
             f"{history_root.rstrip('/')}/{ds.name}",
@@ -118,10 +124,11 @@ def run_site_jdbc(
     loaded = read_loaded_keys(spark, loaded_keys_path) if loaded_keys_path else None
     history = read_exchange_history(spark, exchange_history_path) if exchange_history_path else None
     parsed = parse_site(spark, site, captures_path)
+    days = captured_days(parsed)
 
     def load(ds: D.Dataset) -> DataFrame:
         rows = D.dataset_rows(parsed, ds)
-        write_csv_snapshot(rows.select(*csv_columns(ds)), csv_root, ds.name, [*ds.csv_columns, "source_url"])
+        write_csv_snapshot(rows.select(*csv_columns(ds)), csv_root, ds.name, [*ds.csv_columns, "source_url"], days)
         audited = jdbc_append_new(
             rows,
             jdbc_url,

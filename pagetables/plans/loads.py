@@ -9,6 +9,7 @@ from pagetables.operators import dedup
 from pagetables.plans import extraction as E
 from pagetables.plans import tables
 from pagetables.session import scratch_folder
+from pagetables.sinks.history import latest_version
 from pagetables.sources.captures import read_exchange_history
 
 
@@ -51,28 +52,32 @@ def compact(history: DataFrame, keys=dedup.DEFAULT_KEYS, order=HISTORY_ORDER) ->
     return best.select(*keys, "_m.*").select(*history.columns)
 
 
-def compact_history(spark: SparkSession, history_path: str, output_path: str) -> dict:
-    """Write the compacted exchange history to ``output_path`` (which must not
-    exist) and return the row counts before and after.
+def compact_history(spark: SparkSession, history_path: str, root: str) -> DataFrame:
+    """Replace the exchange history by its compacted rows; return those stored.
 
-    The new table is complete before anything points at it, so switching
-    readers to it (a catalog location change) is a single step, and the old
-    table stays intact until then.
+    The rows become the next version under ``root``. Readers take the latest complete
+    version (:func:`latest_version`), so the replacement is one step, and a stopped
+    run leaves the history as it was. ``root/counts`` gets the version's row counts
+    before and after.
     """
+    version = latest_version(spark, root)
+    version = 0 if version is None else version + 1
     history = read_exchange_history(spark, history_path)
-    before = history.count()
-    compact(history).write.mode("errorifexists").partitionBy("Date").parquet(output_path)
-    after = read_exchange_history(spark, output_path).count()
-    return {"before": before, "after": after}
-
-
-def history_compaction(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
-    """The exchange history with retried writes removed, written as a new
-    table (a fresh folder under the checkpoint root unless given) and read
-    back from it."""
-    output_path = output_path or scratch_folder(spark, "exchange_history_compacted")
-    compact_history(spark, tables.path(root, "exchange_history"), output_path)
-    return read_exchange_history(spark, output_path).select(*HISTORY_ORDER, "row_key", "source_url")
+    written = f"{root}/version={version}"
+    compact(history).write.mode("overwrite").partitionBy("Date").parquet(written)
+    stored = read_exchange_history(spark, written)
+    counts = spark.createDataFrame([(version, history.count(), stored.count())], "version int, before bigint, after bigint")
+    counts.write.mode("append").parquet(f"{root}/counts")
+    return stored
+
+
+def history_compaction(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
+    """The exchange history with retried writes removed, as it stands after its
+    replacement under ``history_root`` (a fresh folder under the checkpoint root
+    unless given)."""
+    history_root = history_root or scratch_folder(spark, "exchange_history")
+    stored = compact_history(spark, tables.path(root, "exchange_history"), history_root)
+    return stored.select(*HISTORY_ORDER, "row_key", "source_url")
 
 
 def history_key_check(spark: SparkSession, root: str) -> DataFrame:

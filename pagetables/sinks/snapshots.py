@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +26,14 @@ CSV_OPTIONS = {
 SNAPSHOT = "snapshot"
 
 
-def write_csv_snapshot(df: DataFrame, root: str, dataset: str, columns) -> None:
+def write_csv_snapshot(df: DataFrame, root: str, dataset: str, columns, days=()) -> None:
     """Write ``df``'s ``columns`` (``Date`` among them) under
     ``<root>/<dataset>/snapshot=<dd_MMM_yyyy>/``, one file set per day.
 
     Dynamic partition overwrite replaces only the days present in ``df``, so a
     same-day rerun replaces that day for the whole batch and leaves other days.
+    ``days`` (``yyyy-MM-dd``) are the days that the run covers: one of them without
+    rows gets a snapshot that holds only the header.
     Rows are rebalanced by day before the write: AQE packs small days into
     few files and splits a large day over several tasks, so no day is
     funnelled through a single task however large it is.
@@ -43,6 +47,12 @@ def write_csv_snapshot(df: DataFrame, root: str, dataset: str, columns) -> None:
         .partitionBy(SNAPSHOT)
         .csv(f"{root.rstrip('/')}/{dataset}")
     )
+    if days:
+        filled = {row.Date for row in df.select("Date").distinct().collect()}  # one row a day
+        empty = df.sparkSession.createDataFrame([], df.select(*columns).schema).coalesce(1)
+        for day in sorted(set(days) - filled):
+            label = f"{dt.date.fromisoformat(day):%d_%b_%Y}"
+            empty.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{root.rstrip('/')}/{dataset}/{SNAPSHOT}={label}")
 
 
 def snapshot_summary(df: DataFrame, dataset: str) -> DataFrame:

@@ -84,19 +84,20 @@ def read_networks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(NETWORKS_SCHEMA).parquet(path)
 
 
-def scan_html_files(spark: SparkSession, folder: str, index: DataFrame | None = None, fetched_at=None) -> DataFrame:
-    """Pages from a folder of ``<page_id>.html`` files, each read whole.
+def scan_html_files(spark: SparkSession, folder: str, index: DataFrame | None = None, fetched_at=None, pattern: str = "*.html") -> DataFrame:
+    """Pages from a folder of ``<page_id>.html`` files, each read whole, or of one
+    file in each folder ``page_id=<page_id>`` whose name fits ``pattern``.
 
     ``index`` (``page_id, source_url, fetched_at``) supplies what the files do
     not hold; without it ``source_url`` is the file path. The file path is kept
     as lineage in ``file_path``.
     """
     files = (
-        spark.read.text(folder, wholetext=True, pathGlobFilter="*.html", recursiveFileLookup=True)
+        spark.read.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
         .select(F.col("value").alias("html"), F.col("_metadata.file_path").alias("file_path"))
     )
     files = files.withColumn(
-        "page_id", F.regexp_extract("file_path", r"([0-9]+)\.html$", 1).try_cast("bigint")
+        "page_id", F.regexp_extract("file_path", r"([0-9]+)(?:\.html|/[^/]*)\z", 1).try_cast("bigint")
     )
     if index is not None:
         files = files.join(index.select("page_id", "source_url", "fetched_at"), "page_id", "left")

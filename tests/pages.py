@@ -50,3 +50,33 @@ DAY = dt.datetime(2024, 1, 1, 12, 0, 0)
 
 def pages_frame(spark, rows):
     return spark.createDataFrame(rows, "page_id long, source_url string, fetched_at timestamp, html string")
+
+
+def registry_page(ports=(), facilities=()):
+    """A made-up registry page: ports are (exchange, id, IPv4, IPv6, speed),
+    facilities (name, id, country, city)."""
+    listed = "".join(
+        f'<div class="row item"><div class="col-a"><a href="/ix/{i}">{name}</a></div><div class="col-b">'
+        f'<div data-edit-name="ipaddr4">{v4}</div><div data-edit-name="ipaddr6">{v6}</div></div>'
+        f'<div class="col-c"><div class="speed">{speed}</div></div></div>'
+        for name, i, v4, v6, speed in ports
+    )
+    halls = "".join(
+        f'<div class="row item"><div class="col-a"><a href="/fac/{i}">{name}</a></div><div class="col-b">'
+        f'<div class="country">{country}</div><div class="city">{city}</div></div></div>'
+        for name, i, country, city in facilities
+    )
+    return f'<html><body><div id="list-exchanges">{listed}</div><div id="list-facilities">{halls}</div></body></html>'
+
+
+def routing_page(prefixes=(), peers=(), exchanges=()):
+    """A made-up routing report: peers are (description, ASN), exchanges
+    (name, country code, city, IPv4 addresses)."""
+    tables = {
+        "prefixes": [f'<td><a href="#">{p}</a></td><td>x</td>' for p in prefixes],
+        "peers": [f'<td>1</td><td>{name}</td><td></td><td><a href="#">AS{asn}</a></td>' for name, asn in peers],
+        "ix": [f'<td><a href="#">{n}</a></td><td>{c}</td><td>{t}</td><td>{"<br/>".join(v4)}</td><td></td>' for n, c, t, v4 in exchanges],
+    }
+    return "<html><body>" + "".join(
+        f'<div id="{name}"><table><tbody>{"".join(f"<tr>{row}</tr>" for row in rows)}</tbody></table></div>' for name, rows in tables.items()
+    ) + "</body></html>"
