@@ -74,6 +74,7 @@ class Extract:
       ``records``  list of records, each a list of field values (null when the
                    section is absent, empty when it has no records). With no
                    ``fields`` each record is the text of all its cells.
+      ``count``    number of records (null when the section is absent).
       ``labels``   values of labelled rows, aligned with ``labels``.
       ``section``  struct(found, text, markup) of the first ``section`` match.
       ``has``      whether the section exists.
@@ -105,6 +106,8 @@ def spark_type(ex: Extract) -> T.DataType:
         )
     if ex.kind == "has":
         return T.BooleanType()
+    if ex.kind == "count":
+        return T.IntegerType()
     if ex.kind == "visible":
         return T.StringType()
     raise ValueError(f"unknown extract kind {ex.kind!r}")
@@ -115,6 +118,8 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
         return pa.large_string()
     if isinstance(dt, T.BooleanType):
         return pa.bool_()
+    if isinstance(dt, T.IntegerType):
+        return pa.int32()
     if isinstance(dt, T.ArrayType):
         return pa.large_list(_arrow_type(dt.elementType))
     if isinstance(dt, T.StructType):
@@ -131,16 +136,17 @@ class Matchers(dict):
         return self[sel]
 
 
-def _records(section, ex: Extract, matchers: Matchers):
+def _rows(section, ex: Extract, matchers: Matchers):
     if ex.layout == GRID:
-        cell_match = matchers[ex.cell]
-        rows = ht.find_all(section, matchers[ex.row])
-    else:
-        rows = ht.table_body_rows(section)
+        return ht.find_all(section, matchers[ex.row])
+    return ht.table_body_rows(section)
+
+
+def _records(section, ex: Extract, matchers: Matchers):
     out = []
-    for row in rows:
+    for row in _rows(section, ex, matchers):
         if ex.layout == GRID:
-            cells = ht.find_all(row, cell_match)
+            cells = ht.find_all(row, matchers[ex.cell])
         else:
             cells = ht.element_children(row, "td")
         if not ex.fields:
@@ -223,6 +229,8 @@ def evaluate(html: str | None, spec: tuple, matchers: Matchers | None = None) ->
             out[ex.name] = None
         elif ex.kind == "records":
             out[ex.name] = _records(sec, ex, matchers)
+        elif ex.kind == "count":
+            out[ex.name] = len(_rows(sec, ex, matchers))
         elif ex.kind == "labels":
             out[ex.name] = _labels(sec, ex, matchers)
     return out

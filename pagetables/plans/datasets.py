@@ -2,8 +2,7 @@
 
 A :class:`Dataset` names the page extracts it needs, how raw values become its
 columns, its column orders and its key columns. All nine run through the same
-path: one parse per page for every dataset of a site (:func:`parse_pages`,
-checkpointed once), then a narrow projection per dataset
+path: one parse per page for every dataset of a site (:func:`parse_pages`), then a narrow projection per dataset
 (:func:`dataset_rows`). The ``page_id`` de-duplication is the only shuffle,
 and it moves parse results, not html.
 """
@@ -289,16 +288,15 @@ def spec_for(datasets, extra: tuple = ()) -> tuple:
     return spec
 
 
-def parse_pages(pages: DataFrame, datasets, extra: tuple = (), dedupe: bool = True) -> DataFrame:
+def parse_pages(pages: DataFrame, datasets, extra: tuple = (), dedupe: bool = True, shared: bool = True) -> DataFrame:
     """``(page_id, source_url, fetched_at, has_html, parsed, Date)``: one parse
     per page for every extract the datasets need.
 
     Repeated deliveries of a page are dropped after the parse, so the shuffle
-    carries parse results rather than html. The result is checkpointed to the
-    session's checkpoint folder: queries read it in several branches (a day's
-    winning capture and its rows, IPv4 and IPv6 tables, an audit and its
-    append), and the Python parse must run once, not once per branch or again
-    after a lost executor.
+    carries parse results rather than html. A ``shared`` result is checkpointed to
+    the session's checkpoint folder: where several branches read it (a day's winning
+    capture and its rows, an audit and its append), the Python parse must run once,
+    not once per branch. A single reader needs no copy.
     """
     checkpoint_root(pages.sparkSession)
     pages = pages.select("page_id", "source_url", "fetched_at", "html").withColumn(
@@ -307,7 +305,8 @@ def parse_pages(pages: DataFrame, datasets, extra: tuple = (), dedupe: bool = Tr
     parsed = with_parse(pages, spec_for(datasets, extra))
     if dedupe:
         parsed = parsed.dropDuplicates(["page_id"])
-    return stamp_date(parsed).checkpoint(eager=True)
+    stamped = stamp_date(parsed)
+    return stamped.checkpoint(eager=True) if shared else stamped
 
 
 def dataset_rows(parsed: DataFrame, ds: Dataset) -> DataFrame:
@@ -339,10 +338,11 @@ def dataset_rows(parsed: DataFrame, ds: Dataset) -> DataFrame:
     return shaped.withColumn("row_key", C.row_key(*ds.key))
 
 
-def build_dataset(pages: DataFrame, name: str) -> DataFrame:
-    """Rows of the named dataset over all ``pages`` (each page_id once)."""
+def build_dataset(pages: DataFrame, name: str, shared: bool = True) -> DataFrame:
+    """Rows of the named dataset over all ``pages`` (each page_id once); ``shared``
+    if the caller reads them more than once."""
     ds = ALL_DATASETS[name]
-    return dataset_rows(parse_pages(pages, (ds,)), ds)
+    return dataset_rows(parse_pages(pages, (ds,), shared=shared), ds)
 
 
 def output_columns(ds: Dataset) -> list[str]:

@@ -15,7 +15,7 @@ from pagetables.plans import tables
 
 def dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
     ds = D.ALL_DATASETS[name]
-    return D.build_dataset(tables.captures(spark, root, ds.site), name)
+    return D.build_dataset(tables.captures(spark, root, ds.site), name, shared=False)
 
 
 def registry_exchanges(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetables.operators import dedup
+from pagetables.plans import datasets as D
 from pagetables.plans import extraction as E
 from pagetables.plans import tables
 from pagetables.session import scratch_folder
@@ -36,7 +37,8 @@ def new_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
     """Inserted/duplicate outcome of each routing exchange row."""
-    audited = dedup.load_audit(E.routing_exchanges(spark, root), _stored(spark, root, "routing_exchanges"))
+    rows = D.build_dataset(tables.routing_captures(spark, root), "routing_exchanges")
+    audited = dedup.load_audit(rows, _stored(spark, root, "routing_exchanges"))
     return audited.select("page_id", "row_pos", "source_url", "row_key", "status")
 
 

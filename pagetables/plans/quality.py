@@ -45,12 +45,11 @@ def capture_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rows_of(name: str, section: Sel, layout: str, row: Sel | None = None) -> Extract:
-    cell = Sel(tag="div") if layout == GRID else None
-    return Extract(name=name, kind="records", section=section, layout=layout, row=row, cell=cell)
+    return Extract(name=name, kind="count", section=section, layout=layout, row=row)
 
 
-# Sections watched per site: (name, extract whose null means absent and whose
-# empty list means no rows). The footer has no rows and is never empty.
+# Sections watched per site: (name, extract whose null means absent and whose 0
+# means no rows). The footer has no rows and is never empty.
 HEALTH_SECTIONS = {
     "registry": (
         ("list-exchanges", _rows_of("h_exchanges", Sel(tag="div", id="list-exchanges"), GRID, Sel(tag="div", cls="row item"))),
@@ -81,7 +80,7 @@ def extraction_health(spark: SparkSession, root: str) -> DataFrame:
             if ex.kind == "has":
                 present, empty = F.coalesce(value, F.lit(False)), F.lit(False)
             else:
-                present, empty = value.isNotNull(), value.isNotNull() & (F.size(value) == 0)
+                present, empty = value.isNotNull(), value.isNotNull() & (value == 0)
             flags.append(F.struct(F.lit(name).alias("section"), (~present).alias("missing"), empty.alias("empty")))
         per_page = parsed.select("Date", F.explode(F.array(*flags)).alias("f"))
         out.append(

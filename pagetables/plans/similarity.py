@@ -82,31 +82,36 @@ def near_duplicates(pages: DataFrame, threshold: float = THRESHOLD, bands: int =
         .select("page_id", "source_url", "s.sh", "s.sig")
         .checkpoint()
     )
-    sets = signed.select("page_id", "sh")
-    banded = signed.select(
-        "page_id",
+    # Captures of a network with equal shingle sets are one class: each pair of
+    # different sets is compared once, however many captures hold them.
+    classed = signed.withColumn("set", F.sha2(F.array_join(F.array_sort("sh"), ","), 256))
+    members = classed.select("source_url", "set", "page_id")
+    sets = classed.groupBy("source_url", "set").agg(F.min_by(F.struct("sh", "sig"), "page_id").alias("s")).select("source_url", "set", "s.*")
+    banded = sets.select(
         "source_url",
+        "set",
         F.posexplode(
             F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))
         ).alias("band", "bucket"),
     )
-    a = banded.select("source_url", "band", "bucket", F.col("page_id").alias("page_a"))
-    b = banded.select("source_url", "band", "bucket", F.col("page_id").alias("page_b"))
-    candidates = (
-        a.join(b, ["source_url", "band", "bucket"])
-        .filter(F.col("page_a") < F.col("page_b"))
-        .select("source_url", "page_a", "page_b")
-        .distinct()
+    place = ["source_url", "band", "bucket"]
+    met = banded.select(*place, F.col("set").alias("set_a")).join(banded.select(*place, F.col("set").alias("set_b")), place)
+    candidates = met.filter("set_a < set_b").select("source_url", "set_a", "set_b").distinct()
+    scored = candidates
+    for side in ("a", "b"):
+        own = sets.select("source_url", F.col("set").alias(f"set_{side}"), F.col("sh").alias(f"sh_{side}"))
+        scored = scored.join(own, ["source_url", f"set_{side}"])
+    similarity = F.size(F.array_intersect("sh_a", "sh_b")) / F.size(F.array_union("sh_a", "sh_b"))
+    alike = scored.select("source_url", "set_a", "set_b", similarity.alias("similarity")).filter(F.col("similarity") >= threshold)
+    equal = sets.select("source_url", F.col("set").alias("set_a"), F.col("set").alias("set_b"), F.lit(1.0).alias("similarity"))
+    pairs = alike.unionByName(equal)
+    for side in ("a", "b"):
+        own = members.select("source_url", F.col("set").alias(f"set_{side}"), F.col("page_id").alias(f"page_{side}"))
+        pairs = pairs.join(own, ["source_url", f"set_{side}"])
+    ordered = pairs.filter((F.col("set_a") != F.col("set_b")) | (F.col("page_a") < F.col("page_b")))
+    return ordered.select(
+        "source_url", F.least("page_a", "page_b").alias("page_a"), F.greatest("page_a", "page_b").alias("page_b"), "similarity"
     )
-    sa = sets.select(F.col("page_id").alias("page_a"), F.col("sh").alias("sa"))
-    sb = sets.select(F.col("page_id").alias("page_b"), F.col("sh").alias("sb"))
-    scored = candidates.join(sa, "page_a").join(sb, "page_b").select(
-        "source_url",
-        "page_a",
-        "page_b",
-        (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity"),
-    )
-    return scored.filter(F.col("similarity") >= threshold)
 
 
 def near_duplicate_captures(spark: SparkSession, root: str) -> DataFrame:
