@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +56,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package where only the driver has it. Each
+    application gets one copy."""
+    sc, package = spark.sparkContext, Path(__file__).parent
+    if sc.applicationId in _SHIPPED or not package.is_dir():
+        return
+    folder = tempfile.mkdtemp(prefix="run-")
+    sc.addPyFile(shutil.make_archive(f"{folder}/{package.name}", "zip", package.parent, package.name))
+    _SHIPPED.add(sc.applicationId)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, uniquely named folder under the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
