@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetables.llm.words import small_batches, words
-from pagetables.session import checkpoint_root
+from pagetables.session import checkpoint_root, ship_package
 
 VOCABULARY = 20_000
 CLASSES = 32
@@ -174,6 +174,7 @@ def score_likelihood(documents: DataFrame, key: str = "doc_id", text: str = "tex
     empty table gives an empty result.
     """
     checkpoint_root(documents.sparkSession)
+    ship_package(documents.sparkSession)
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     vocabulary = corpus_vocabulary(rows.select("text"))
     network = corpus_network(rows.select("text"), vocabulary)

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from pagetables.llm.words import mix, shingles, words
 from pagetables.operators.components import connected_components
-from pagetables.session import checkpoint_root
+from pagetables.session import checkpoint_root, ship_package
 
 SHINGLE = 5
 SAMPLES = 14
@@ -156,6 +156,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     names. An empty table gives an empty result.
     """
     checkpoint_root(documents.sparkSession)
+    ship_package(documents.sparkSession)
     rows = documents.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")).filter("key is not null")
     sketches = rows.mapInArrow(_sketch, "key bigint, content binary, samples array<bigint>").checkpoint()
     classes = sketches.groupBy("content").agg(F.min("key").alias("leader"), F.min_by("samples", "key").alias("samples")).checkpoint()

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pagetables.session import checkpoint_root
+from pagetables.session import checkpoint_root, ship_package
 
 WINDOW = 1024
 RANKS = "byte_bpe_50k.tiktoken"
@@ -202,6 +202,7 @@ def pack(
     names. An empty table gives an empty result.
     """
     checkpoint_root(documents.sparkSession)
+    ship_package(documents.sparkSession)
     pieces = cut_pieces(documents, key, text, window, ranks_file, with_ids).checkpoint()
     histogram = {row.length: row["count"] for row in pieces.groupBy("length").count().collect()}  # at most window rows
     places = _places(plan_windows(histogram, window))

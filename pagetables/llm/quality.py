@@ -23,6 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetables.session import ship_package
+
 # Character classes that are counted in each line.
 LOWER, UPPER, DIGIT, BLANK, STOP, SYMBOL, OTHER, BREAK = range(8)
 PROPERTIES = 12
@@ -257,6 +259,7 @@ def score_quality(documents: DataFrame, field: Field, key: str = "doc_id", text:
             score = pa.array(np.concatenate(scores) if scores else np.empty(0), pa.float64())
             yield pa.RecordBatch.from_arrays([batch["key"], score], ["key", "score"])
 
+    ship_package(documents.sparkSession)
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     return rows.mapInArrow(scored, f"key {kind}, score double").withColumnRenamed("key", key)
@@ -289,4 +292,5 @@ def keep_good(documents: DataFrame, field: Field, key: str = "doc_id", text: str
             scores = [score_lines(field, lines) for _, _, lines in column_lines(batch[text])]
             yield batch.filter(pa.array(np.concatenate(scores) >= least, pa.bool_())) if scores else batch
 
+    ship_package(documents.sparkSession)
     return documents.mapInArrow(passed, documents.schema)

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetables.session import ship_package
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # Terms that reject a URL on their own.
@@ -108,6 +110,7 @@ def judge_urls(
     Other columns are ignored, whatever their names. An empty table gives an
     empty result.
     """
+    ship_package(pages.sparkSession)
     terms = tuple(t.lower() for t in strict), tuple(t.lower() for t in soft)
 
     @F.pandas_udf("strict int, soft int")
