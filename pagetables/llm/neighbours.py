@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pagetables.session import checkpoint_root
+from pagetables.session import checkpoint_root, ship_package
 
 PROJECTIONS = 8
 # Vectors in a cell, rows of the sample that places the cells, queries that
@@ -38,6 +38,10 @@ CELL = 8192
 SAMPLE = 50_000
 TOGETHER = 8192
 LEAF = 64
+# Queries that advance through a cell together, and the share of the largest
+# product by which a matrix product may differ from an exact one.
+ABREAST = 256
+ROUNDING = 1e-12
 
 FOUND = "query bigint, vec bigint, score double"
 
@@ -117,28 +121,48 @@ def search_cell(space: Space, ids: np.ndarray, vectors: np.ndarray, query_ids: n
     tree = grow(points, 1 << max(0, int(np.ceil(np.log2(max(1, len(ids)) / LEAF)))))
     leaf = tree.leaf_of(points)
     order = np.lexsort([ids, leaf])
-    ids, vectors, points = ids[order], vectors[order], points[order]
+    ids, vectors = ids[order], vectors[order]
     first = np.searchsorted(leaf[order], np.arange(len(tree.low) + 1))
     found = []
-    for name, query, place in zip(query_ids, queries, space.project(queries, queries=True), strict=True):
-        size2 = space.norm2 + query @ query
-        away = tree.distances(place)
-        best_score, best_id = np.empty(0), np.empty(0, np.int64)
-        nearest = np.argsort(away, kind="stable")
-        at, step = 0, 4
-        while at < len(nearest):
-            if len(best_id) == count and away[nearest[at]] > limit * max(size2 - 2 * best_score[-1], 0):
-                break
-            leaves = nearest[at : at + step]
-            rows = np.concatenate([np.arange(first[x], first[x + 1]) for x in leaves])
-            rows = rows[ids[rows] != name]
-            score = np.append(best_score, products(vectors[rows], query))
-            own = np.append(best_id, ids[rows])
-            top = np.lexsort([own, -score])[:count]
-            best_score, best_id = score[top], own[top]
-            at, step = at + step, step * 2
-        found.append(pd.DataFrame({"query": name, "vec": best_id, "score": best_score}))
-    return pd.concat(found) if found else pd.DataFrame({"query": [], "vec": [], "score": []})
+    for at in range(0, len(queries), ABREAST):
+        asked, names = queries[at : at + ABREAST], query_ids[at : at + ABREAST]
+        scores = _verified_scores(space, tree, first, ids, vectors, asked, names, count, limit)
+        border = np.partition(scores, max(0, len(ids) - count), axis=1)[:, max(0, len(ids) - count)]
+        for name, query, score, least in zip(names, asked, scores, border, strict=True):
+            rows = np.flatnonzero((score >= least - ROUNDING * space.norm2) & (score > -np.inf))
+            exact = products(vectors[rows], query)
+            top = np.lexsort([ids[rows], -exact])[:count]
+            found.append((np.full(len(top), name), ids[rows][top], exact[top]))
+    query, vec, score = (np.concatenate(x) for x in zip(*found, strict=True)) if found else ([], [], [])
+    return pd.DataFrame({"query": query, "vec": vec, "score": score})
+
+
+def _verified_scores(
+    space: Space, tree: Tree, first: np.ndarray, ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, names: np.ndarray, count: int, limit: float
+) -> np.ndarray:
+    """Products of queries (rows) and vectors (columns), minus infinity for a
+    vector that was not verified. Each round takes the next nearest leaves of every
+    query that the chi-square test still leaves open."""
+    places = space.project(queries, queries=True)
+    away = np.stack([tree.distances(place) for place in places])
+    nearest = np.argsort(away, axis=1, kind="stable")
+    sorted_away = np.take_along_axis(away, nearest, axis=1)
+    size2 = space.norm2 + (queries**2).sum(axis=1)
+    scores, reach = np.full((len(queries), len(ids)), -np.inf), np.full(len(queries), np.inf)
+    own, self_ = np.nonzero(names[:, None] == ids[None, :])
+    at, step = 0, 4
+    while at < nearest.shape[1] and (open_ := np.flatnonzero(sorted_away[:, at] <= reach)).size:
+        visits = np.zeros(away.shape, bool)
+        visits[open_[:, None], nearest[open_, at : at + step]] = True
+        for leaf in np.flatnonzero(visits.any(axis=0)):
+            rows, here = np.flatnonzero(visits[:, leaf]), slice(first[leaf], first[leaf + 1])
+            scores[rows, here] = queries[rows] @ vectors[here].T
+        scores[own, self_] = -np.inf
+        if len(ids) > count:
+            worst = np.partition(scores[open_], len(ids) - count, axis=1)[:, len(ids) - count]
+            reach[open_] = limit * np.maximum(size2[open_] - 2 * worst, 0)
+        at, step = at + step, step * 2
+    return scores
 
 
 def _usable(table: DataFrame, key: str, vector: str) -> DataFrame:
@@ -168,6 +192,7 @@ def nearest(
     """
     spark = table.sparkSession
     checkpoint_root(spark)
+    ship_package(spark)
     rows = _usable(table, key, vector).distinct()
     # The limit is pushed before the shuffle, so a very common vector does not gather.
     alike = Window.partitionBy("vector").orderBy("id")
