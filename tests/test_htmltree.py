@@ -1,5 +1,7 @@
 """The page tree and its selectors, without Spark."""
 
+import pytest
+
 from pagetables.functions import htmltree as ht
 
 
@@ -81,3 +83,19 @@ def test_deep_nesting_does_not_recurse():
     root = ht.parse("<div>" * 5000 + "x" + "</div>" * 5000)
     assert ht.text(root) == "x"
     assert len(ht.outer_html(root.children[0])) > 5000
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("speed 3 < 5 and more", "speed 3 < 5 and more"),
+        ("<p>a</p><div title=\"a>b", "a"),
+        ("<p>a</p><div title=\"a<b", "a"),
+        ("<div>ok</div><im", "ok"),
+        ("<p>x</p><!-- cut <b> c", "x"),
+        ("<a title='1>2'>l</a> don't", "l don't"),
+        ("<body><b>Count:</b> 12<br>y<noscript> n</noscript></body> tail", "Count: 12\ny n tail"),
+    ],
+)
+def test_only_markup_that_was_cut_off_is_left_out(page, text):
+    assert ht.visible_text(ht.parse(page)) == text

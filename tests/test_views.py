@@ -6,7 +6,8 @@ import datetime as dt
 import pytest
 
 from pages import registry_page, routing_page
-from pagetables.plans import changes, crosssite, daily, exchanges, graph, quality, routing, store
+from pagetables.plans import changes, crosssite, daily, exchanges, graph, loads, quality, routing, store
+from pagetables.sinks.history import latest_version
 from pagetables.sources.captures import EXCHANGE_HISTORY_SCHEMA, LOADED_KEYS_SCHEMA, NETWORKS_SCHEMA, PAGES_SCHEMA
 
 REG, ROU = "https://registry.example.net", "https://routes.example.net"
@@ -145,3 +146,18 @@ def test_republished_snapshots_keep_emptied_days(spark, tmp_path):
         assert len(rows) == 6
     [file] = (tmp_path / "out" / "registry_exchanges" / "snapshot=02_Jan_2024").glob("*.csv")
     assert file.read_text() == "Exchange,Ipaddr4,Ipaddr6,Speed,Url,Date,source_url\n"
+
+
+def test_stored_state_stays_the_same_over_the_same_captures(spark, root, tmp_path):
+    first = {tuple(r) for r in changes.port_validity(spark, root, str(tmp_path / "state")).collect()}
+    again = {tuple(r) for r in changes.port_validity(spark, root, str(tmp_path / "state")).collect()}
+    assert first == again == EXPECTED[changes.port_validity]
+    assert sorted(p.name for p in (tmp_path / "state").iterdir()) == ["version=0", "version=1"]
+
+
+def test_compaction_replaces_the_history_and_counts(spark, tmp_path):
+    row = (D1, "IX A", "", "", "1G", "u", "k" * 32, N1)
+    spark.createDataFrame([row, row, (*row[:6], "l" * 32, N1)], EXCHANGE_HISTORY_SCHEMA).write.parquet(str(tmp_path / "exchange_history.parquet"))
+    assert loads.history_compaction(spark, str(tmp_path), str(tmp_path / "history")).count() == 2
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "history" / "counts")).collect()] == [(0, 3, 2)]
+    assert latest_version(spark, str(tmp_path / "history")) == 0
