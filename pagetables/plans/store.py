@@ -7,11 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetables.functions.columns import snapshot_name
+from pagetables.functions.columns import row_key, snapshot_name
+from pagetables.operators.dedup import INSERTED
 from pagetables.plans import datasets as D
 from pagetables.plans import jobs, tables
 from pagetables.session import scratch_folder
-from pagetables.sinks.snapshots import snapshot_summary, write_csv_snapshot
+from pagetables.sinks.history import append_new
+from pagetables.sinks.snapshots import read_csv_snapshots, snapshot_summary, write_csv_snapshot
 from pagetables.sources.captures import capture_status
 
 SITE_DATASETS = {"registry": D.REGISTRY_DATASETS, "routing": D.ROUTING_DATASETS}
@@ -44,6 +46,25 @@ def store_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return reconcile(reduce(DataFrame.unionByName, extracted), stored)
 
 
+def import_snapshots(spark: SparkSession, csv_root: str, history_root: str, loaded_keys: DataFrame, exchange_history: DataFrame) -> DataFrame:
+    """Append to history the rows of daily CSV snapshots whose key is not stored yet,
+    for days whose captured pages are gone.
+
+    Keys are computed anew from the cells. An empty cell is a missing value for
+    facilities and empty text elsewhere, as the snapshots are written. Returns
+    ``(dataset, source_url, row_key, Date)`` of the appended rows."""
+
+    def load(ds: D.Dataset) -> DataFrame:
+        columns = [*ds.csv_columns, "source_url"]
+        cells = read_csv_snapshots(spark, csv_root, ds.name, columns)
+        rows = (cells if ds.name == "registry_facilities" else cells.fillna("")).distinct().withColumn("row_key", row_key(*ds.key))
+        stored = jobs.stored_pairs_for(ds.name, loaded_keys, exchange_history)
+        audited = append_new(rows, f"{history_root}/{ds.name}", ds.columns, stored, order=columns)
+        return audited.filter(F.col("status") == INSERTED).select(F.lit(ds.name).alias("dataset"), "source_url", "row_key", "Date")
+
+    return reduce(DataFrame.unionByName, jobs.per_dataset(load, D.REGISTRY_DATASETS + D.ROUTING_DATASETS))
+
+
 def snapshot_republish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Replace the daily snapshots of all captures by those of complete pages.
 

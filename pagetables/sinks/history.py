@@ -53,18 +53,20 @@ def audited_batch(rows: DataFrame, stored: DataFrame, keys=DEFAULT_KEYS, order=D
     return load_audit(rows, stored, keys, order).checkpoint(eager=True)
 
 
-def append_new(rows: DataFrame, path: str, data_columns, stored: DataFrame | None = None) -> DataFrame:
+def append_new(
+    rows: DataFrame, path: str, data_columns, stored: DataFrame | None = None, order=DEFAULT_ORDER
+) -> DataFrame:
     """Append the rows of ``rows`` whose ``(source_url, row_key)`` is neither in
     the table at ``path`` nor in ``stored``; return the per-row audit.
 
-    Values are stored as text with missing written ``None``. A rerun over the
+    Of new rows that share a key, the first by ``order`` is stored, as text with missing written ``None``. A rerun over the
     same batch inserts nothing.
     """
     spark = rows.sparkSession
     existing = read_history(spark, path, data_columns).select(*DEFAULT_KEYS)
     if stored is not None:
         existing = existing.unionByName(stored.select(*DEFAULT_KEYS))
-    audited = audited_batch(rows, existing)
+    audited = audited_batch(rows, existing, order=order)
     inserted = audited.filter(F.col("status") == INSERTED).select(
         *[stringify(c).alias(c) for c in history_columns(data_columns)]
     )

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagetables.functions.columns import snapshot_name
 
@@ -55,6 +56,14 @@ def write_csv_snapshot(df: DataFrame, root: str, dataset: str, columns, days=())
             empty.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{root.rstrip('/')}/{dataset}/{SNAPSHOT}={label}")
 
 
+def read_csv_snapshots(spark: SparkSession, root: str, dataset: str, columns) -> DataFrame:
+    """Every row that :func:`write_csv_snapshot` has written of ``dataset``, as text;
+    cells that hold nothing are null."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", True).option("recursiveFileLookup", True)
+    return reader.csv(f"{root.rstrip('/')}/{dataset}")
+
+
 def snapshot_summary(df: DataFrame, dataset: str) -> DataFrame:
     """``(dataset, Date, snapshot, rows)``: rows per day of one dataset."""
     return (
