@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetables.llm.words import PRIME, mix, shingles, small_batches, words
+from pagetables.session import ship_package
 
 EDIT_SHARE = 0.2
 # Random walks, outputs of each that make up one hash, and walks on which a
@@ -152,8 +153,8 @@ class Search:
         starts, sizes = zip(*found, strict=True)
         return np.concatenate(starts), np.concatenate(sizes)
 
-    def _agreeing(self, hashes: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
-        """(window, item) pairs that agree on enough walks."""
+    def _agreeing(self, hashes: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(windows, items) of the pairs that agree on enough walks."""
         pairs = []
         for at in range(0, len(start), WINDOWS):
             codes = embed(hashes, start[at : at + WINDOWS], size[at : at + WINDOWS])
@@ -162,11 +163,13 @@ class Search:
                 count = np.searchsorted(self.sorted[walk], codes[walk], "right") - low
                 window = np.repeat(np.arange(len(count)), count)
                 place = np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
-                pairs.append(np.column_stack([window + at, self.used[self.order[walk][place]]]))
+                pairs.append((window + at) * len(self.size) + self.used[self.order[walk][place]])
         if not pairs:
-            return np.empty((0, 2), int)
-        pairs, count = np.unique(np.concatenate(pairs), axis=0, return_counts=True)
-        return pairs[(count >= AGREEING) & (self.size[pairs[:, 1]] == size[pairs[:, 0]])]
+            return np.empty(0, int), np.empty(0, int)
+        pairs, count = np.unique(np.concatenate(pairs), return_counts=True)
+        window, item = np.divmod(pairs[count >= AGREEING], len(self.size))
+        fits = self.size[item] == size[window]
+        return window[fits], item[fits]
 
     def leaks(self, texts: pa.Array) -> list[tuple[int, int, int, int]]:
         """(row, item, first word, edits): the best passage of each leaked item."""
@@ -174,7 +177,7 @@ class Search:
         if not self.groups or not len(hashes):
             return []
         start, size = self._windows(hashes, first)
-        window, item = self._agreeing(hashes, start, size).T
+        window, item = self._agreeing(hashes, start, size)
         begin, row = start[window], np.searchsorted(first, start[window], "right") - 1
         edits = np.full(len(item), -1)
         padded = np.append(hashes, np.uint64(0))
@@ -209,6 +212,7 @@ def find_leaks(
     Other columns are ignored, whatever their names. An empty table on either
     side gives an empty result.
     """
+    ship_package(documents.sparkSession)
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text"))
     kinds = rows.schema["key"].dataType.simpleString(), items.schema["item"].dataType.simpleString()
