@@ -22,6 +22,8 @@ from pagetables.session import checkpoint_root
 # deviations around the threshold are counted exactly.
 SKETCH_ERROR = 0.1
 NEAR = 4
+# Tasks over which the occurrences of one line are dealt.
+SALTS = 32
 
 
 def _lines(documents: DataFrame, key: str, text: str, site: str, min_chars: int) -> DataFrame:
@@ -31,6 +33,15 @@ def _lines(documents: DataFrame, key: str, text: str, site: str, min_chars: int)
     return rows.filter(F.length(line) >= min_chars).select(F.xxhash64(line).alias("hash"), "key", "site", "place")
 
 
+def _occurrences(lines: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
+    """``lines`` joined to ``chosen`` hashes. The occurrences of a line are dealt over
+    ``SALTS`` tasks, and each chosen hash goes to all of them: a line that stands in
+    a third of all documents does not gather in one."""
+    dealt = lines.withColumn("salt", F.pmod(F.xxhash64("key", "place"), F.lit(SALTS)).cast("int"))
+    copies = chosen.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return dealt.join(copies, ["hash", "salt"], how).drop("salt")
+
+
 def boilerplate_lines(
     documents: DataFrame,
     key: str = "doc_id",
@@ -49,7 +60,8 @@ def boilerplate_lines(
     width = NEAR * SKETCH_ERROR
     spread = spread.filter(F.col("sites") >= min_sites * (1 - width)).checkpoint()
     near = spread.filter(F.col("sites") <= min_sites * (1 + width))
-    exact = lines.join(near.select("hash"), "hash", "left_semi").select("hash", "site").distinct().groupBy("hash").agg(F.count("site").alias("exact"))
+    sites = _occurrences(lines, near.select("hash"), "left_semi").select("hash", "site").distinct()
+    exact = sites.groupBy("hash").agg(F.count("site").alias("exact"))
     counted = spread.join(exact, "hash", "left")
     wide = counted.filter(F.coalesce("exact", "sites") >= min_sites)
     return wide.select("hash", F.col("first.key").alias("kept_key"), F.col("first.place").alias("kept_place"))
@@ -75,7 +87,7 @@ def drop_boilerplate(
     """
     checkpoint_root(documents.sparkSession)
     found = boilerplate_lines(documents, key, text, site, min_sites, min_chars).checkpoint()
-    lines = _lines(documents, key, text, site, min_chars).join(found, "hash")
+    lines = _occurrences(_lines(documents, key, text, site, min_chars), found, "inner")
     again = ~(F.col("key").eqNullSafe(F.col("kept_key")) & (F.col("place") == F.col("kept_place")))
     places = lines.filter(again).groupBy("key").agg(F.collect_set("place").alias("places")).withColumnRenamed("key", "_key")
     columns = [c for c in documents.columns if c != "lines_removed"]
