@@ -35,7 +35,7 @@ PIECE = 1 << 21
 def _classes() -> np.ndarray:
     table = np.full(256, SYMBOL, np.uint8)
     table[128:] = OTHER
-    for chars, kind in (("abcdefghijklmnopqrstuvwxyz", LOWER), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", UPPER), ("0123456789", DIGIT), (" \t\r", BLANK), (".,;:?'\"()-", STOP), ("\n", BREAK)):
+    for chars, kind in (("abcdefghijklmnopqrstuvwxyz", LOWER), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", UPPER), ("0123456789", DIGIT), (" \t\r", BLANK), (".,;:?'\"()-", STOP), ("\n", BREAK)):
         table[[ord(c) for c in chars]] = kind
     return table
 
@@ -93,7 +93,7 @@ def line_properties(raw: np.ndarray, offsets: np.ndarray) -> Lines:
         np.minimum(length / count / 10, 5),
         counts[:, SYMBOL] > 0.3 * count,
         length == 0,
-    ])
+    ])
     order = np.argsort(np.concatenate([text_of, empty]), kind="stable")
     blank = np.zeros((len(empty), PROPERTIES))
     blank[:, [0, -1]] = 1

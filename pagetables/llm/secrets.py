@@ -38,7 +38,7 @@ KINDS = {**STRONG, **WEAK}
 ROLE = {
     "assign": "secret", "hex": "secret", "key": "secret",
     "access": "identifier", "account": "identifier", "endpoint": "endpoint",
-}
+}
 COMPLETED_BY = {"account": ("secret",), "key": ("identifier", "endpoint"), "endpoint": ("secret",)}
 
 LISTED = "array<struct<start:bigint,place:int,stop:bigint,kind:string>>"

@@ -31,14 +31,14 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 STRICT_TERMS = (
     "porn", "porno", "pornstar", "xxx", "xvideos", "hentai", "camgirl", "camgirls", "escort", "escorts",
     "milf", "blowjob", "gangbang", "bestiality", "incest", "sexcam", "sexcams", "warez", "keygen",
-)
+)
 # Terms that are common on unwanted sites and also occur on good ones.
 SOFT_TERMS = (
     "sex", "sexy", "nude", "nudes", "naked", "adult", "erotic", "fetish", "lingerie", "dating", "hookup",
     "x", "casino", "casinos", "poker", "bet", "bets", "betting", "win", "jackpot", "slots", "viagra", "cialis", "pills", "payday",
     "torrent", "torrents", "crack", "cracked", "replica", "free", "download", "bonus", "cheap",
     "spam", "farm",
-)
+)
 
 
 class Rule(NamedTuple):
