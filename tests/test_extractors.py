@@ -30,7 +30,7 @@ def test_find_section(spark, root):
     found = {(r.site, r.page_id): r for r in extraction.find_section(spark, root).collect()}
     assert {k: r.found for k, r in found.items()} == {
         ("registry", 1): True, ("registry", 3): False, ("routing", 1): True, ("routing", 3): False, ("routing", 4): False,
-    }
+    }
     assert found["routing", 1].text.split() == ["Example", "IXFDPort", "Alder", "192.0.2.1192.0.2.2"]
     assert found["routing", 1].markup.startswith('<div id="ix"><table><tbody>')
     assert found["routing", 3].text is None

@@ -103,7 +103,7 @@ EXPECTED = {
         (D1, "NSP", 1, 2, 1510.0), (D2, "NSP", 1, 2, 1510.0), (D3, "NSP", 1, 1, 100.0),
         (D1, None, 1, 2, 0.4), (D2, None, 1, 2, 0.4), (D3, None, 1, 2, 0.4),
     },
-}
+}
 
 
 def plain(value):
