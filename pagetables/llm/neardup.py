@@ -15,11 +15,15 @@ samples are taken per text.
 3. A pair is a link if alignment finds enough of the runs in common. The
    alignment is banded: positions may drift apart only as far as texts that
    similar allow.
-4. Connected components of the links are the groups.
-
-A pair at the threshold agrees on some sample with a probability over 0.9998. In
-a group of many different texts, links between two members that are neither hub
-of any shared bucket are found through common neighbours.
+4. A bucket whose members are connected by now needs no further pair. The texts
+   of all others meet again at their rarest runs: two texts that are similar
+   enough share one of these, so every pair that does not is ruled out, and a
+   passage that thousands of texts share brings none of them together. The
+   pairs left over are compared too, all of them.
+5. Connected components of the links are the groups.
+
+A pair at the threshold agrees on some sample with a probability over 0.9998.
+From there on no link between two groups is lost.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetables.llm.words import mix, shingles, words
@@ -121,17 +125,21 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["key"], pa.array(runs, pa.binary())], ["key", "runs"])
 
 
-def _links(documents: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """(key, hub) of verified pairs among one text of each class."""
-    members = sketches.select("key", F.explode("samples").alias("bucket"))
-    hubs = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("key").alias("first"), F.min_by("key", F.xxhash64("key", "bucket")).alias("drawn")
-    )
-    met = members.join(hubs.filter("size > 1"), "bucket")
-    pairs = met.select("key", F.explode(F.array("first", "drawn")).alias("hub")).filter("key != hub")
-    pairs = pairs.select(F.greatest("key", "hub").alias("key"), F.least("key", "hub").alias("hub")).distinct().checkpoint()
-    wanted = pairs.select(F.explode(F.array("key", "hub")).alias("key")).distinct()
-    texts = documents.join(wanted, "key", "left_semi").mapInArrow(_runs, "key bigint, runs binary").checkpoint()
+def _single_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), 256):
+            part = batch.slice(at, 256)
+            runs = [np.frombuffer(r.as_buffer(), np.int64) for r in part["runs"]]
+            size = np.array([len(r) for r in runs])
+            row = pa.array(np.repeat(np.arange(len(part)), size))
+            yield pa.RecordBatch.from_arrays(
+                [part["key"].take(row), part["component"].take(row), pa.array(np.repeat(size, size)), pa.array(np.concatenate(runs))],
+                ["key", "component", "size", "run"],
+            )
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those (key, hub) of ``pairs`` that an alignment finds similar enough."""
     sides = pairs.join(texts, "key").join(texts.select(F.col("key").alias("hub"), F.col("runs").alias("hub_runs")), "hub")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,6 +153,57 @@ def _links(documents: DataFrame, sketches: DataFrame, similarity: float) -> Data
     return sides.select("key", "hub", "runs", "hub_runs").mapInArrow(verified, "key bigint, hub bigint")
 
 
+def _rare_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """(key, hub) of all texts of different components that may be similar enough.
+
+    The runs of each text are ordered by how many texts have them, rarest first.
+    ``tail`` counts those from a run on that any other text has. At the first run
+    that two texts share, neither tail can be shorter than what they must have in
+    common. That is at least ``similarity`` of the longer text and a larger part
+    of the shorter one, so a run is listed for the two roles apart.
+    """
+    single = texts.mapInArrow(_single_runs, "key bigint, component bigint, size bigint, run bigint").checkpoint()
+    shared = single.groupBy("run").agg(F.count("*").alias("texts")).filter("texts > 1")
+    order = Window.partitionBy("key").orderBy(F.desc("texts"), F.desc("run"))
+    ranked = single.join(shared, "run").withColumn("tail", F.row_number().over(order))
+    longer = F.col("tail") >= similarity * F.col("size") - 1e-6
+    shorter = F.col("tail") >= 2 * similarity / (1 + similarity) * F.col("size") - 1e-6
+    listed = ranked.filter(longer).select("run", "key", "component", "size", "tail", shorter.alias("shorter")).checkpoint()
+    # Members of a run's main component are connected and need not meet each other.
+    mixed = listed.groupBy("run").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
+    roles = F.explode(F.when(F.col("shorter"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False))))
+    ends = listed.join(mixed.filter("low != high").select("run", "main"), "run").withColumn("shorter", roles).checkpoint()
+    one, two = ends.filter("component != main").alias("one"), ends.withColumn("shorter", ~F.col("shorter")).alias("two")
+    met = one.join(two, ["run", "shorter"]).filter(
+        (F.col("one.component") != F.col("two.component"))
+        & ((F.struct("one.size", "one.key") < F.struct("two.size", "two.key")) == F.col("shorter"))
+        & (F.least("one.tail", "two.tail") >= similarity / (1 + similarity) * (F.col("one.size") + F.col("two.size")) - 1e-6)
+    )
+    return met.select(F.greatest("one.key", "two.key").alias("key"), F.least("one.key", "two.key").alias("hub")).distinct()
+
+
+def _links(documents: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """(key, hub) pairs that connect what is similar among one text of each class."""
+    members = sketches.select("key", F.explode("samples").alias("bucket"))
+    hubs = members.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("key").alias("first"), F.min_by("key", F.xxhash64("key", "bucket")).alias("drawn")
+    )
+    met = members.join(hubs.filter("size > 1"), "bucket").checkpoint()
+    pairs = met.select("key", F.explode(F.array("first", "drawn")).alias("hub")).filter("key != hub")
+    pairs = pairs.select(F.greatest("key", "hub").alias("key"), F.least("key", "hub").alias("hub")).distinct().checkpoint()
+    wanted = pairs.select(F.explode(F.array("key", "hub")).alias("key")).distinct()
+    texts = documents.join(wanted, "key", "left_semi").mapInArrow(_runs, "key bigint, runs binary").checkpoint()
+    groups = connected_components(_verified(pairs, texts, similarity), "key", "hub").checkpoint()
+
+    # A bucket of two is settled by its only pair.
+    placed = met.filter("size > 2").select("key", "bucket").join(groups.withColumnRenamed("node", "key"), "key", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "key"))
+    parted = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    unsettled = placed.join(parted, "bucket", "left_semi").select("key", "component").distinct()
+    rest = _rare_pairs(texts.join(unsettled, "key"), similarity).join(pairs, ["key", "hub"], "left_anti")
+    return groups.toDF("key", "hub").unionByName(_verified(rest, texts, similarity))
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """One row per document: its integer key, ``group_id`` (the smallest key of
     its group) and ``group_size``.

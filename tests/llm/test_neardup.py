@@ -66,5 +66,20 @@ def test_groups(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 3, 4, 6, 8, 20, 30]
 
 
+def test_pairs_inside_a_family_with_a_common_passage(spark):
+    # Made-up texts: all share a passage, which is too little for a link, and
+    # each of the last 40 has a twin with which it shares more.
+    passage, rows = text("passage", 230), []
+    for i in range(400):
+        rows.append((i, passage + text(f"own{i}", 36)))
+    for i in range(360, 400):
+        rows.append((1000 + i, rows[i][1][:-14] + text(f"twin{i}", 14)))
+    assert 0 < aligned_similarity(runs(rows[360][1]), runs(rows[400][1]), 0.8) < 0.95
+    assert aligned_similarity(runs(rows[360][1]), runs(rows[1][1]), 0.8) == 0
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in rows], "doc_id bigint, text string")
+    found = {r.doc_id: (r.group_id, r.group_size) for r in near_duplicates(table).collect()}
+    assert found == {k: (k % 1000, 2 if k >= 360 else 1) for k, _ in rows}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
