@@ -87,7 +87,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     most ``band`` runs unmatched, so no matched position can drift further.
     """
     both = len(a) + len(b)
-    needed = least * both / (1 + least)
+    needed = least * both / (1 + least) - 1e-9  # a whole number may come out a little higher
     if min(len(a), len(b)) < needed or not both:
         return 0.0
     _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
@@ -101,7 +101,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
             at = bisect_left(tails, place)
             tails[at : at + 1] = [place]
         matched = len(tails)
-    return matched / (both - matched) if matched >= needed - 1e-9 else 0.0
+    return matched / (both - matched) if matched >= needed else 0.0
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

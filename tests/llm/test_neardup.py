@@ -42,6 +42,12 @@ def test_alignment_equals_the_longest_common_subsequence():
         assert np.isclose(found, whole) if whole >= 0.8 else found == 0
 
 
+def test_texts_cut_to_exactly_the_threshold_are_links():
+    for size in range(5, 400, 5):
+        whole = np.arange(size, dtype=np.uint64)
+        assert np.isclose(aligned_similarity(whole, whole[: size * 4 // 5], 0.8), 0.8), size
+
+
 def corpus():
     original, other = text("a", 300), text("b", 200)
     edited = original[:150] + ["new"] + original[152:]
