@@ -131,11 +131,13 @@ def neighbour_features(lines: Lines) -> np.ndarray:
 
 class Field(NamedTuple):
     """Weights of the label ``good`` for each feature, reward for a neighbour
-    with the same label, and the calibration (slope, shift) of documents."""
+    with the same label, and the calibration (slope, shift) of documents.
+    ``trained`` is false where there was no example."""
 
     weights: np.ndarray
     same: float
     calibration: tuple[float, float]
+    trained: bool = True
 
 
 def good_lines(energy: np.ndarray, first: np.ndarray, same: float) -> np.ndarray:
@@ -220,6 +222,16 @@ def score_lines(field: Field, lines: Lines) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(slope * _log_odds(weighted_goodness(lines, good)) + shift, -40, 40)))
 
 
+def _fitting(sizes: np.ndarray, budget: int) -> np.ndarray:
+    """Which texts are taken, in order, if each that exceeds the rest of the
+    budget is skipped."""
+    taken = np.zeros(len(sizes), bool)
+    for i, size in enumerate(sizes.tolist()):
+        taken[i] = size <= budget
+        budget -= size * taken[i]
+    return taken
+
+
 def fit_quality(
     documents: DataFrame,
     labels: DataFrame,
@@ -230,15 +242,15 @@ def fit_quality(
     max_chars: int = 40_000_000,
 ) -> Field:
     """Train on at most ``max_examples`` labelled documents, drawn by a hash of
-    their key, with ``max_chars`` characters together. A null label is no
-    example. Without any example every text scores 0.5."""
+    their key, with ``max_chars`` characters together; a text that does not
+    fit is skipped. A null label is no example. Without any example every text scores 0.5."""
     chosen = labels.filter(F.col(label).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("key"), "key", "label").limit(max_examples)
     texts = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     drawn = texts.join(chosen, "key").toArrow().sort_by("key")
-    drawn = drawn.filter(pa.array(np.cumsum(pc.utf8_length(drawn["text"]).to_numpy()) <= max_chars, pa.bool_()))
+    drawn = drawn.filter(pa.array(_fitting(pc.utf8_length(drawn["text"]).to_numpy(), max_chars), pa.bool_()))
     if not len(drawn):
-        return Field(np.zeros(3 * PROPERTIES), 0.0, (1.0, 0.0))
+        return Field(np.zeros(3 * PROPERTIES), 0.0, (1.0, 0.0), trained=False)
     found, at = [], 0
     for chunk in drawn["text"].chunks:
         for _, _, lines in column_lines(chunk):
@@ -285,7 +297,10 @@ def document_quality(spark: SparkSession, root: str, least: float = 0.7) -> Data
 
 
 def keep_good(documents: DataFrame, field: Field, key: str = "doc_id", text: str = "text", least: float = 0.7) -> DataFrame:
-    """``documents`` whose score is at least ``least``; columns stay as they are."""
+    """``documents`` whose score is at least ``least``; columns stay as they are.
+    A field that had no example to learn from keeps them all."""
+    if not field.trained:
+        return documents
 
     def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

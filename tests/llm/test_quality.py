@@ -62,3 +62,12 @@ def test_without_examples_and_rows(spark):
     field = fit_quality(table, none)
     assert {r.score for r in score_quality(table, field).collect()} == {0.5}
     assert score_quality(table.limit(0), field).collect() == []
+    assert keep_good(table, field).count() == 3
+
+
+def test_a_text_over_the_budget_costs_no_other_example(spark):
+    rows = documents(60)
+    table = spark.createDataFrame([(-1, "long " * 20_000, "x", "y"), *rows], SCHEMA)
+    labels = spark.createDataFrame([(-1, 1)] + [(i, int(i % 3 != 0)) for i in range(60)], "doc_id bigint, quality int")
+    field = fit_quality(table, labels, max_chars=90_000)
+    assert field.trained and np.allclose(field.weights, fit_quality(table, labels.filter("doc_id >= 0")).weights)
