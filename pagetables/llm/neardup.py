@@ -228,11 +228,18 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
 
 def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
-    """``documents`` without near-duplicates: of each group the document with
-    the smallest key stays. Rows without a key stay."""
-    groups = near_duplicates(documents, key, text, similarity)
-    copies = groups.filter(F.col(key) != F.col("group_id")).select(F.col(key).alias("_copy"))
-    return documents.join(copies, F.col(key) == F.col("_copy"), "left_anti")
+    """``documents`` without near-duplicates: of each group one row stays, of the
+    document with the smallest key. Rows without a key are compared like all
+    others and stay only where no document with a key resembles them."""
+    # A row without a key is known by its text, above all usual keys.
+    named = F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col(text), F.lit(""))), 2) + F.lit(1 << 62)
+    rows = documents.withColumn("_place", F.coalesce(F.col(key).cast("bigint"), named))
+    groups = near_duplicates(rows, "_place", text, similarity)
+    copies = groups.filter("_place != group_id").select(F.col("_place").alias("_copy"))
+    kept = rows.join(copies, F.col("_place") == F.col("_copy"), "left_anti")
+    # Different texts without a key stay apart even if their hashes are equal.
+    kept = kept.withColumn("_unnamed", F.when(F.col(key).isNull(), F.coalesce(F.col(text), F.lit(""))))
+    return kept.dropDuplicates(["_place", "_unnamed"]).drop("_place", "_unnamed")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -69,7 +69,16 @@ def test_groups(spark):
     assert found[20] == found[21] == found[22] == (20, 3)
     kept = keep_one_of_each(table)
     assert kept.columns == table.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 3, 4, 6, 8, 20, 30]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 4, 6, 8, 20, 30]
+
+
+def test_one_row_stays_of_each_group(spark):
+    # Made-up texts, some delivered twice or without a key.
+    one, two, three = (" ".join(text(seed, 100)) for seed in "xyz")
+    rows = [(1, one), (1, one), (2, two), (None, two), (None, three), (None, three), (None, three + " more"), (None, None), (None, "")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 0, 1, 2]
+    assert sum((r.text or "").startswith(three) for r in kept) == 1
 
 
 def test_pairs_inside_a_family_with_a_common_passage(spark):
