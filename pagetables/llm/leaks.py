@@ -195,6 +195,15 @@ class Search:
         return [(r, i, at - int(first[r]), edits) for (r, i), (edits, at) in sorted(best.items())]
 
 
+def _searches(items: DataFrame, edit_share: float) -> Iterator[tuple[Search, pa.Array]]:
+    """A search for each part of the (item, text) rows, and the part's items."""
+    parts = max(1, -(-items.count() // MAX_ITEMS))
+    for part in range(parts):
+        own = items.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).toArrow().combine_chunks()
+        ids = own["item"].combine_chunks()
+        yield Search(make_items(ids, own["text"].combine_chunks(), edit_share)), ids
+
+
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -217,13 +226,8 @@ def find_leaks(
     items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text"))
     kinds = rows.schema["key"].dataType.simpleString(), items.schema["item"].dataType.simpleString()
     schema = f"key {kinds[0]}, item {kinds[1]}, first_word int, edits int"
-    blocks = max(1, -(-items.count() // MAX_ITEMS))
-
-    def searched(block: int) -> DataFrame:
-        part = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow().combine_chunks()
-        ids = part["item"].combine_chunks()
-        search = Search(make_items(ids, part["text"].combine_chunks(), edit_share))
 
+    def searched(search: Search, ids: pa.Array) -> DataFrame:
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, "text"):
                 row, which, start, edits = np.array(search.leaks(batch["text"]), np.int64).reshape(-1, 4).T
@@ -234,15 +238,27 @@ def find_leaks(
 
         return rows.mapInArrow(found, schema)
 
-    every = reduce(DataFrame.unionByName, [searched(block) for block in range(blocks)])
+    every = reduce(DataFrame.unionByName, [searched(search, ids) for search, ids in _searches(items, edit_share)])
     return every.withColumnsRenamed({"key": key, "item": item})
 
 
-def drop_leaking(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` without those that contain a benchmark item; their columns
-    stay as they are."""
-    leaking = find_leaks(documents, benchmark, key, text).select(F.col(key).alias("_leaking")).distinct()
-    return documents.join(leaking, F.col(key) == F.col("_leaking"), "left_anti")
+def drop_leaking(
+    documents: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text", edit_share: float = EDIT_SHARE
+) -> DataFrame:
+    """``documents`` without the rows whose text contains a benchmark item; their
+    columns stay as they are. Each row is judged by its own text, whatever its key."""
+    ship_package(documents.sparkSession)
+    items = benchmark.select(F.monotonically_increasing_id().alias("item"), F.col(item_text).alias("text"))
+    for search, _ in _searches(items, edit_share):
+
+        def clean(batches: Iterator[pa.RecordBatch], search: Search = search) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches, text):
+                keep = np.ones(len(batch), bool)
+                keep[[row for row, *_ in search.leaks(batch[text])]] = False
+                yield batch.filter(pa.array(keep))
+
+        documents = documents.mapInArrow(clean, documents.schema)
+    return documents
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -36,7 +36,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagetables.llm.words import mix, shingles, words
+from pagetables.llm.skew import join_groups
+from pagetables.llm.words import mix, shingles, small_batches, words
 from pagetables.operators.components import connected_components
 from pagetables.session import checkpoint_root, ship_package
 
@@ -105,7 +106,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, "text"):
         hashes, first = words(batch["text"])
         samples, contents = [], []
         for start, stop in zip(first[:-1], first[1:], strict=True):
@@ -119,7 +120,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, "text"):
         hashes, first = words(batch["text"])
         runs = [labelled_shingles(hashes[a:b]).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
         yield pa.RecordBatch.from_arrays([batch["key"], pa.array(runs, pa.binary())], ["key", "runs"])
@@ -218,28 +219,33 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     ship_package(documents.sparkSession)
     rows = documents.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")).filter("key is not null")
     sketches = rows.mapInArrow(_sketch, "key bigint, content binary, samples array<bigint>").checkpoint()
-    classes = sketches.groupBy("content").agg(F.min("key").alias("leader"), F.min_by("samples", "key").alias("samples")).checkpoint()
+    classes = sketches.groupBy("content").agg(
+        F.min("key").alias("leader"), F.min_by("samples", "key").alias("samples"), F.count("*").alias("copies")
+    )
+    classes = classes.checkpoint()
     heads = classes.select(F.col("leader").alias("key"), "samples")
     groups = connected_components(_links(rows, heads, similarity), "key", "hub").checkpoint()
-    members = sketches.select("key", "content").join(classes.select("content", "leader"), "content")
-    found = members.join(groups, members.leader == groups.node, "left").groupBy("key").agg(F.min(F.coalesce("component", "leader")).alias("group_id"))
+    places = classes.join(groups, classes.leader == groups.node, "left").select("content", "copies", F.coalesce("component", "leader").alias("group_id"))
+    members = join_groups(sketches.select("key", "content"), places, "content", "copies")
+    found = members.groupBy("key").agg(F.min("group_id").alias("group_id")).checkpoint()
     sizes = found.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return found.join(sizes, "group_id").select(F.col("key").alias(key), "group_id", "group_size")
+    return join_groups(found, sizes, "group_id", "group_size").select(F.col("key").alias(key), "group_id", "group_size")
 
 
 def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """``documents`` without near-duplicates: of each group one row stays, of the
     document with the smallest key. Rows without a key are compared like all
     others and stay only where no document with a key resembles them."""
+    row = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))  # so no name can clash
+    own, words_ = F.col("row")[key], F.coalesce(F.col("row")[text], F.lit(""))
     # A row without a key is known by its text, above all usual keys.
-    named = F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col(text), F.lit(""))), 2) + F.lit(1 << 62)
-    rows = documents.withColumn("_place", F.coalesce(F.col(key).cast("bigint"), named))
-    groups = near_duplicates(rows, "_place", text, similarity)
-    copies = groups.filter("_place != group_id").select(F.col("_place").alias("_copy"))
-    kept = rows.join(copies, F.col("_place") == F.col("_copy"), "left_anti")
+    named = F.shiftrightunsigned(F.xxhash64(words_), 2) + F.lit(1 << 62)
+    rows = row.withColumn("place", F.coalesce(own.cast("bigint"), named))
+    groups = near_duplicates(rows.select("place", words_.alias("text")), "place", "text", similarity)
+    copies = groups.filter("place != group_id").select("place")
     # Different texts without a key stay apart even if their hashes are equal.
-    kept = kept.withColumn("_unnamed", F.when(F.col(key).isNull(), F.coalesce(F.col(text), F.lit(""))))
-    return kept.dropDuplicates(["_place", "_unnamed"]).drop("_place", "_unnamed")
+    kept = rows.join(copies, "place", "left_anti").withColumn("unnamed", F.when(own.isNull(), words_))
+    return kept.dropDuplicates(["place", "unnamed"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetables.session import ship_package
+from pagetables.session import checkpoint_root, ship_package
 
 # Character classes that are counted in each line.
 LOWER, UPPER, DIGIT, BLANK, STOP, SYMBOL, OTHER, BREAK = range(8)
@@ -247,8 +247,12 @@ def fit_quality(
     chosen = labels.filter(F.col(label).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("key"), "key", "label").limit(max_examples)
     texts = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    drawn = texts.join(chosen, "key").toArrow().sort_by("key")
-    drawn = drawn.filter(pa.array(_fitting(pc.utf8_length(drawn["text"]).to_numpy(), max_chars), pa.bool_()))
+    checkpoint_root(documents.sparkSession)
+    drawn = texts.join(chosen, "key").withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    # Only lengths reach the driver before the budget has chosen the texts.
+    sizes = drawn.select("key", "row", F.length("text").alias("chars")).toArrow().sort_by([("key", "ascending"), ("row", "ascending")])
+    fitting = sizes["row"].to_numpy()[_fitting(sizes["chars"].to_numpy(), max_chars)].tolist()
+    drawn = drawn.filter(F.col("row").isin(fitting)).toArrow().sort_by([("key", "ascending"), ("row", "ascending")])
     if not len(drawn):
         return Field(np.zeros(3 * PROPERTIES), 0.0, (1.0, 0.0), trained=False)
     found, at = [], 0

@@ -54,6 +54,17 @@ def test_leaks(spark):
     assert find_leaks(table.limit(0), benchmark).collect() == []
 
 
+def test_rows_are_judged_by_their_own_text(spark):
+    items = {i: text(f"item{i}", 20) for i in range(3)}
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id bigint, text string")
+    leaked, clean = " ".join(text("a", 30) + items[1]), " ".join(text("b", 60))
+    rows = [(None, leaked, 1), (None, clean, 2), (7, clean, 3), (7, leaked, 4), (8, None, 5)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, _leaking bigint")
+    kept = drop_leaking(table, benchmark)
+    assert kept.columns == table.columns
+    assert sorted(r["_leaking"] for r in kept.collect()) == [2, 3, 5]
+
+
 def test_items_are_found_whatever_else_is_searched(spark):
     items = {i: text(f"item{i}", 15 + 4 * i) for i in range(10)}
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id bigint, text string")

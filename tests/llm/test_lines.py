@@ -1,3 +1,5 @@
+import random
+
 from pagetables.llm.lines import drop_boilerplate
 
 NOTICE = "All rights reserved by the made-up publisher."
@@ -36,3 +38,31 @@ def test_null_sites_do_not_count_and_repeats_in_a_text_go(spark):
 
 def test_empty_table(spark):
     assert run(spark, []) == {}
+
+
+def test_texts_that_share_a_key_or_have_none_keep_their_own_lines(spark):
+    own = "This line belongs to one text alone, at place one."
+    rows = [(i, f"first {i}\n{NOTICE}", f"site{i}") for i in range(6)]
+    rows += [(50, f"top\n{NOTICE}", "siteA"), (50, f"top\n{own}", "siteB"), (None, f"x\n{NOTICE}", "siteC"), (None, f"x\n{own}", "siteD")]
+    found = run(spark, rows)
+    assert found[0, "site0"].text == f"first 0\n{NOTICE}" or found[None, "siteC"].text == f"x\n{NOTICE}"
+    assert sum(NOTICE in r.text for r in found.values()) == 1
+    assert found[50, "siteB"].text == f"top\n{own}"
+    assert found[None, "siteD"].text == f"x\n{own}"
+
+
+def test_removal_matches_a_plain_version(spark):
+    rng = random.Random(3)
+    pool = [f"{'A shared line of some length, number'} {i}" for i in range(40)] + ["tiny", "", "  "]
+    rows = [(i, "\n".join(rng.choices(pool[: 5 + i % 40], k=rng.randrange(1, 9))), rng.choice(["a", "b", "c", "d", "e", "f", None])) for i in range(120)]
+    sites, first = {}, {}
+    for key, text, site in rows:
+        for place, line in enumerate(text.split("\n")):
+            if len(line) >= 25:
+                sites.setdefault(line, set()).add(site)
+                first.setdefault(line, (key, place))
+    wide = {line for line, at in sites.items() if len(at - {None}) >= 5}
+    found = run(spark, rows)
+    for key, text, site in rows:
+        kept = [line for place, line in enumerate(text.split("\n")) if line not in wide or first[line] == (key, place)]
+        assert found[key, site].text == "\n".join(kept)
