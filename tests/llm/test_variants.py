@@ -52,7 +52,7 @@ def test_variants_match_a_plain_version(spark, monkeypatch):
     bases = ["".join(rng.choices(LETTERS, k=rng.randrange(5, 9))) for _ in range(120)]
     pool = [w for w in bases for _ in range(rng.choice([1, 6, 60]))] + [rng.choice(sorted(edits(w))) for w in bases for _ in range(3)]
     rows = [(i, " ".join(w.upper() if rng.random() < 0.1 else w for w in rng.choices(pool, k=80))) for i in range(150)]
-    rows += [(200, None), (201, ""), (202, "x" * 100_000), (203, ("y" * 3000 + " ") * 6)]
+    rows += [(200, None), (201, ""), (202, "x" * 100_000), (203, ("y" * 3000 + " ") * 6), (204, "eeeeee " * 9 + "eeeeed " * 60 + "eeeedd " * 400)]
     table = spark.createDataFrame([(k, t, "a", "b") for k, t in rows], "doc_id bigint, text string, word string, run string")
     for together, noise in ((8192, 0), (8192, 7), (40, 7)):
         monkeypatch.setattr(variants, "TOGETHER", together)
