@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetables.functions import columns as C
-from pagetables.operators.shape import stamp_date
+from pagetables.operators.shape import shape_columns, stamp_date
 from pagetables.session import checkpoint_root
 from pagetables.operators.extract import GRID, TABLE, Extract, Field, Sel, with_parse
 
@@ -331,10 +331,7 @@ def dataset_rows(parsed: DataFrame, ds: Dataset) -> DataFrame:
         )
     else:
         rows = base.filter(ds.page_filter()).withColumn("row_pos", F.lit(0))
-    values = ds.values(rows)
-    shaped = rows.select(
-        *LINEAGE, "Date", *[values[c].alias(c) for c in ds.columns]
-    )
+    shaped = shape_columns(rows.withColumns(ds.values(rows)), order=(*LINEAGE, "Date", *ds.columns))
     return shaped.withColumn("row_key", C.row_key(*ds.key))
 
 

@@ -47,6 +47,16 @@ def read_history(spark: SparkSession, path: str, data_columns) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*history_columns(data_columns))
 
 
+def batch_days(rows: DataFrame) -> list[str]:
+    """The days of a batch as the history stores them."""
+    return [row.day for row in rows.select(stringify("Date").alias("day")).distinct().collect()]  # one row a day
+
+
+def keys_of_days(stored: DataFrame, days: list[str]) -> DataFrame:
+    """The stored keys of some days; other partitions are not read."""
+    return stored.filter(F.col("Date").isin(days)).select(*DEFAULT_KEYS)
+
+
 def audited_batch(rows: DataFrame, stored: DataFrame, keys=DEFAULT_KEYS, order=DEFAULT_ORDER) -> DataFrame:
     """The batch with its load ``status``, fixed by a reliable checkpoint so the
     later append cannot change it."""
@@ -60,10 +70,11 @@ def append_new(
     the table at ``path`` nor in ``stored``; return the per-row audit.
 
     Of new rows that share a key, the first by ``order`` is stored, as text with missing written ``None``. A rerun over the
-    same batch inserts nothing.
+    same batch inserts nothing. A key holds its day, so only the stored days that the
+    batch touches are read: a daily load does not slow down as the table grows.
     """
     spark = rows.sparkSession
-    existing = read_history(spark, path, data_columns).select(*DEFAULT_KEYS)
+    existing = keys_of_days(read_history(spark, path, data_columns), batch_days(rows))
     if stored is not None:
         existing = existing.unionByName(stored.select(*DEFAULT_KEYS))
     audited = audited_batch(rows, existing, order=order)

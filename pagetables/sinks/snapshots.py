@@ -50,10 +50,18 @@ def write_csv_snapshot(df: DataFrame, root: str, dataset: str, columns, days=())
     )
     if days:
         filled = {row.Date for row in df.select("Date").distinct().collect()}  # one row a day
-        empty = df.sparkSession.createDataFrame([], df.select(*columns).schema).coalesce(1)
-        for day in sorted(set(days) - filled):
-            label = f"{dt.date.fromisoformat(day):%d_%b_%Y}"
-            empty.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{root.rstrip('/')}/{dataset}/{SNAPSHOT}={label}")
+        write_headers(df.sparkSession, f"{root.rstrip('/')}/{dataset}", columns, sorted(set(days) - filled))
+
+
+def write_headers(spark: SparkSession, path: str, columns, days: list[str]) -> None:
+    """Snapshots of ``days`` that hold only the header, written by one job however
+    many they are."""
+    if not days:
+        return
+    header = ",".join(columns)
+    rows = [(header, f"{dt.date.fromisoformat(day):%d_%b_%Y}") for day in days]
+    empty = spark.createDataFrame(rows, f"value string, {SNAPSHOT} string").coalesce(1)
+    empty.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SNAPSHOT).text(path)
 
 
 def read_csv_snapshots(spark: SparkSession, root: str, dataset: str, columns) -> DataFrame:

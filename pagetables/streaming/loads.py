@@ -20,7 +20,7 @@ from pagetables.operators.dedup import DEFAULT_KEYS, INSERTED, load_audit
 from pagetables.plans import datasets as D
 from pagetables.plans.jobs import per_dataset
 
-from pagetables.sinks.history import history_columns, read_history
+from pagetables.sinks.history import batch_days, history_columns, keys_of_days, read_history
 from pagetables.sources.captures import PAGES_SCHEMA, read_exchange_history, read_loaded_keys
 
 ARRIVAL_ORDER = ("page_id", "row_pos")
@@ -101,11 +101,12 @@ def exchange_stream_load(
     def load(batch: DataFrame, batch_id: int) -> None:
         rows = D.dataset_rows(D.parse_pages(_batch_pages(batch), (ds,), dedupe=False), ds)
         written = _read_or_empty(spark, audit_path, AUDIT_SCHEMA).filter(F.col("batch_id") == batch_id)
-        stored = read_history(spark, target, ds.columns).select(*DEFAULT_KEYS)
+        days = batch_days(rows)
+        stored = keys_of_days(read_history(spark, target, ds.columns), days)
         if written.isEmpty():
             known = stored
             if stored_history is not None:
-                known = known.unionByName(read_exchange_history(spark, stored_history).select(*DEFAULT_KEYS))
+                known = known.unionByName(keys_of_days(read_exchange_history(spark, stored_history), days))
             audited = load_audit(rows, known, order=ARRIVAL_ORDER).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             audited.select(*AUDIT_COLUMNS).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
@@ -113,7 +114,7 @@ def exchange_stream_load(
             written = _read_or_empty(spark, audit_path, AUDIT_SCHEMA).filter(F.col("batch_id") == batch_id)
         inserted = written.filter(F.col("status") == INSERTED).select(*ARRIVAL_ORDER)
         missing = rows.join(inserted, list(ARRIVAL_ORDER), "left_semi").join(stored, list(DEFAULT_KEYS), "left_anti")
-        missing.select(*_as_text(cols)).write.mode("append").parquet(target)
+        missing.select(*_as_text(cols)).write.mode("append").partitionBy("Date").parquet(target)
 
     return (
         capture_stream(spark, source)
@@ -148,9 +149,10 @@ def routing_stream_load(
     def load(batch: DataFrame, batch_id: int) -> None:
         parsed = D.parse_pages(_batch_pages(batch), datasets, dedupe=False)
         index = _read_or_empty(spark, key_index, KEY_INDEX_SCHEMA)
-        stored_all = index.select("dataset", *DEFAULT_KEYS)
+        touched = F.col("Date").isin(batch_days(parsed))  # a key holds its day
+        stored_all = index.filter(touched).select("dataset", *DEFAULT_KEYS)
         if loaded_keys is not None:
-            stored_all = stored_all.unionByName(read_loaded_keys(spark, loaded_keys).select("dataset", *DEFAULT_KEYS))
+            stored_all = stored_all.unionByName(read_loaded_keys(spark, loaded_keys).filter(touched).select("dataset", *DEFAULT_KEYS))
 
         def load_one(ds: D.Dataset) -> DataFrame:
             rows = D.dataset_rows(parsed, ds)
@@ -158,14 +160,14 @@ def routing_stream_load(
             audited = load_audit(rows, stored, order=ARRIVAL_ORDER).checkpoint(eager=True)
             inserted = audited.filter(F.col("status") == INSERTED)
             path = f"{history_root.rstrip('/')}/{ds.name}"
-            written = read_history(spark, path, ds.columns).select(*DEFAULT_KEYS)
+            written = keys_of_days(read_history(spark, path, ds.columns), batch_days(inserted))
             missing = inserted.join(written, list(DEFAULT_KEYS), "left_anti")
             missing.select(*_as_text(history_columns(ds.columns))).write.mode("append").partitionBy("Date").parquet(path)
             return inserted.select(F.lit(ds.name).alias("dataset"), "source_url", "row_key", "Date", "page_id")
 
         # The key index is appended last, once every dataset's rows are stored.
         new_keys = per_dataset(load_one, datasets)
-        reduce(DataFrame.unionByName, new_keys).write.mode("append").parquet(key_index)
+        reduce(DataFrame.unionByName, new_keys).write.mode("append").partitionBy("Date").parquet(key_index)
 
     return (
         capture_stream(spark, source)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from pagetables.functions.columns import row_key
 from pagetables.operators import dedup
+from pagetables.sinks import history
 from pagetables.sinks.history import append_new, read_history
-from pagetables.sinks.snapshots import write_csv_snapshot
+from pagetables.sinks.snapshots import read_csv_snapshots, write_csv_snapshot
 
 SCHEMA = "page_id long, source_url string, fetched_at timestamp, row_pos int, Date string, Exchange string, Speed string"
 T0 = dt.datetime(2024, 1, 1, 10)
@@ -130,3 +131,28 @@ def test_validity_merge_extends_closes_and_is_idempotent(spark):
     ]
     again = sorted(tuple(r) for r in merge_validity(merged, new).select(*SPAN_COLUMNS).collect())
     assert again == got
+
+
+def test_a_load_reads_only_the_stored_days_it_touches(spark, scratch, monkeypatch):
+    path, cols = f"{scratch}/history", ("Exchange", "Speed")
+    for day in ("2024-01-01", "2024-01-02", "2024-01-03"):
+        append_new(batch(spark, 3, day=day), path, cols)
+    seen = []
+    audited = history.audited_batch
+    monkeypatch.setattr(history, "audited_batch", lambda rows, stored, *a, **k: (seen.append(stored), audited(rows, stored, *a, **k))[1])
+    assert counts(append_new(batch(spark, 4, day="2024-01-02"), path, cols)) == (1, 3)
+    assert len(seen[0].inputFiles()) >= 1
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(Date" in plan and "2024-01-02" in plan
+    assert seen[0].count() == 3
+
+
+def test_days_without_rows_get_a_header_in_one_write(spark, scratch):
+    rows = spark.createDataFrame([("a", "x", "2018-07-16")], "Facility string, City string, Date string")
+    days = ["2018-07-15", "2018-07-16", "2018-07-17"]
+    write_csv_snapshot(rows, scratch, "facilities", ["Facility", "City", "Date"], days)
+    lines = {r.day: r.value for r in spark.read.text(f"{scratch}/facilities/snapshot=15_Jul_2018").selectExpr("value", "'15' day").collect()}
+    assert lines == {"15": "Facility,City,Date"}
+    assert [tuple(r) for r in read_csv_snapshots(spark, scratch, "facilities", ["Facility", "City", "Date"]).collect()] == [("a", "x", "2018-07-16")]
+    write_csv_snapshot(rows.limit(0), scratch, "facilities", ["Facility", "City", "Date"], days)
+    assert read_csv_snapshots(spark, scratch, "facilities", ["Facility", "City", "Date"]).collect() == []
