@@ -279,7 +279,7 @@ def element_children(node: Node, tag: str) -> list:
 
 
 def table_body_rows(section: Node) -> list:
-    """``tr`` rows of the first ``tbody`` inside ``section``; [] without one."""
+    """``tr`` rows of the first ``tbody`` inside ``section``; [] without either."""
     body = find(section, matcher(tag="tbody"))
     if body is None:
         return []

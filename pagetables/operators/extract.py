@@ -142,6 +142,17 @@ def _rows(section, ex: Extract, matchers: Matchers):
     return ht.table_body_rows(section)
 
 
+def record_elements(root, spec: tuple, matchers: Matchers) -> list:
+    """The elements that the extracts of ``spec`` read as records or labelled rows."""
+    found = []
+    for ex in spec:
+        if ex.kind in ("records", "count"):
+            found += _rows(ht.find(root, matchers[ex.section]), ex, matchers)
+        elif ex.kind == "labels":
+            found += ht.find_all(ht.find(root, matchers[ex.section]), matchers[ex.row])
+    return found
+
+
 def _records(section, ex: Extract, matchers: Matchers):
     out = []
     for row in _rows(section, ex, matchers):
@@ -237,7 +248,7 @@ def evaluate(html: str | None, spec: tuple, matchers: Matchers | None = None) ->
 
 
 # -- Spark side ----------------------------------------------------------------
-def _register_by_value():
+def register_by_value():
     """Pickle this package by value so Python workers need not import it."""
     import pagetables
     from pyspark import cloudpickle
@@ -255,7 +266,7 @@ def parse_column(html: Column | str, spec: tuple) -> Column:
         raise ValueError("extract names must be unique")
     stype = T.StructType([T.StructField(ex.name, spark_type(ex)) for ex in spec])
     atype = _arrow_type(stype)
-    _register_by_value()
+    register_by_value()
 
     def parse_batch(pages: pa.Array) -> pa.Array:
         matchers = Matchers()

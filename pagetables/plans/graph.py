@@ -155,9 +155,9 @@ def peer_count_quantiles(spark: SparkSession, root: str, accuracy: int = 10000)
 def distinct_prefixes_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct prefixes per day and address family (HyperLogLog++,
     relative standard deviation ``rsd``)."""
-    from pagetables.plans.routing import _prefix_rows
+    from pagetables.plans.routing import prefix_rows
 
-    rows = _prefix_rows(spark, root).filter(F.col("Prefix").isNotNull())
+    rows = prefix_rows(spark, root).filter(F.col("Prefix").isNotNull())
     return rows.groupBy("Date", "family").agg(
         F.approx_count_distinct("Prefix", rsd).cast("double").alias("prefixes")
     )

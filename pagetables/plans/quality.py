@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetables.operators.discovery import discover
 from pagetables.operators.extract import GRID, TABLE, Extract, Sel
 from pagetables.plans import datasets as D
 from pagetables.plans import tables
@@ -127,3 +128,16 @@ WITH pages AS (
 )
 SELECT site, page_id, source_url, first_page_id FROM ranked WHERE page_id <> first_page_id
 """
+
+
+def record_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """Every repeated record structure on the captured pages, on how many captures it
+    stands, and how many of its records the datasets read. A structure that no dataset
+    reads, or reads less of than before, points to a new page layout."""
+    found = []
+    for site, datasets in (("registry", D.REGISTRY_DATASETS), ("routing", D.ROUTING_DATASETS)):
+        pages = tables.captures(spark, root, site)
+        records = pages.select("page_id", discover("html", D.spec_for(datasets)).alias("records")).dropDuplicates(["page_id"])
+        found.append(records.select(F.lit(site).alias("site"), F.explode("records").alias("r")).select("site", "r.*"))
+    every = found[0].unionByName(found[1]).groupBy("site", "path")
+    return every.agg(F.count("*").alias("pages"), F.sum("records").alias("records"), F.sum("read").alias("records_read"))

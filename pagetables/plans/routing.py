@@ -16,7 +16,7 @@ from pagetables.session import scratch_folder
 from pagetables.sinks.history import append_new
 
 
-def _prefix_rows(spark: SparkSession, root: str) -> DataFrame:
+def prefix_rows(spark: SparkSession, root: str) -> DataFrame:
     """IPv4 and IPv6 prefix rows of all routing captures, parsed once, with
     ``family``."""
     v4, v6 = D.ROUTING_PREFIXES_V4, D.ROUTING_PREFIXES_V6
@@ -28,7 +28,7 @@ def _prefix_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def multi_origin_prefixes(spark: SparkSession, root: str) -> DataFrame:
     """Prefixes listed on one day by two or more networks."""
-    rows = _prefix_rows(spark, root).select("Date", C.strip_text("Prefix").alias("prefix"), "source_url")
+    rows = prefix_rows(spark, root).select("Date", C.strip_text("Prefix").alias("prefix"), "source_url")
     origins = rows.filter(F.col("prefix").isNotNull()).distinct()
     grouped = origins.groupBy("Date", "prefix").agg(
         F.count(F.lit(1)).alias("origins"), F.array_sort(F.collect_list("source_url")).alias("urls")
