@@ -25,7 +25,7 @@ def history_schema(data_columns) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in history_columns(data_columns)])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -42,7 +42,7 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
 def read_history(spark: SparkSession, path: str, data_columns) -> DataFrame:
     """A history table with its text schema; a table not written yet is empty."""
     schema = history_schema(data_columns)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*history_columns(data_columns))
 

@@ -20,7 +20,7 @@ from pagetables.operators.dedup import DEFAULT_KEYS, INSERTED, load_audit
 from pagetables.plans import datasets as D
 from pagetables.plans.jobs import per_dataset
 
-from pagetables.sinks.history import batch_days, history_columns, keys_of_days, read_history
+from pagetables.sinks.history import batch_days, history_columns, keys_of_days, path_exists, read_history
 from pagetables.sources.captures import PAGES_SCHEMA, read_exchange_history, read_loaded_keys
 
 ARRIVAL_ORDER = ("page_id", "row_pos")
@@ -38,14 +38,8 @@ def capture_stream(spark: SparkSession, folder: str, files_per_trigger: int = 10
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
