@@ -4,19 +4,22 @@ Every word of a text is predicted from the two words on either side of it, as if
 it were masked; the sum of the log-probabilities scores the document. Fluent text
 scores high for its length, lists of unrelated words and noise score low.
 
-A word's probability is that of its class in this window times its share of the
-class. Classes hold words of similar frequency and equal weight in the corpus, so
-the most frequent words have classes of their own. A network that sees only
-classes has finitely many inputs, and the corpus reduces to how often each window
-occurs, without loss. So the work falls apart into
-
-1. counting words over all documents, which gives vocabulary and classes;
-2. counting windows over all documents;
-3. training the network in numpy on these counts, on the driver;
-4. looking up the network's answers for each word of each document.
-
-Counts merge in the tasks before they shuffle. What reaches the driver is bounded
-by the vocabulary and the number of windows, not by the corpus.
+A word's probability in a window is that of its class, which the network predicts,
+times its own share of the class, which depends on the word's neighbours: words that
+often stood next to such classes get more of it. Classes hold words of similar
+frequency and equal weight in the corpus, so the most frequent words have classes of
+their own.
+
+1. Words are counted over all documents. The classes of the most frequent ones are
+   known to every task; all others belong to the last class.
+2. Windows of classes are counted, and for every word, however rare, which classes
+   stood on either side of it.
+3. The network is trained in numpy on the counts of windows, on the driver.
+4. Each text is scored in one pass. What a task cannot know, the shares of the rarer
+   words, lies in a Spark table that grows with the corpus and is joined.
+
+Counts merge in the tasks before they shuffle. What reaches the driver is bounded by
+the number of classes and known words, not by the corpus.
 """
 
 from __future__ import annotations
@@ -39,33 +42,36 @@ CLASSES = 32
 GROUPS = 4
 NEAR, FAR = CLASSES + 1, GROUPS + 1
 WINDOWS = NEAR * NEAR * FAR * FAR
+# Occurrences by which the neighbours of a word count as those of its whole class.
+PRIOR = 10
+# Bits of a word's hash that make room for its neighbours' classes.
+SIDES = 11
 
 
 class Vocabulary(NamedTuple):
-    """Sorted hashes of the known words with their classes and the logarithm of
-    their shares; the last entries are those of any other word."""
+    """Sorted hashes of the known words with their counts and classes, and how many
+    words each class has in the corpus; the last class holds all other words too."""
 
     hashes: np.ndarray
+    counts: np.ndarray
     classes: np.ndarray
-    shares: np.ndarray
+    sizes: np.ndarray
 
     def entries(self, hashes: np.ndarray) -> np.ndarray:
+        """Places of the hashes; that after the last for any other word."""
         at = np.searchsorted(self.hashes, hashes)
         at[at == len(self.hashes)] = 0
         return np.where(self.hashes[at] == hashes, at, len(self.hashes)) if len(self.hashes) else np.zeros(len(hashes), int)
 
 
-def make_vocabulary(hashes: np.ndarray, counts: np.ndarray, other: int, other_kinds: int) -> Vocabulary:
+def make_vocabulary(hashes: np.ndarray, counts: np.ndarray, other: int) -> Vocabulary:
     """``hashes`` by falling count; ``other`` counts words outside of them."""
-    total = counts.sum() + other
     before = np.cumsum(counts) - counts
-    classes = np.minimum((before + counts / 2) * CLASSES // max(total, 1), CLASSES - 1).astype(int)
-    size = np.bincount(classes, counts, minlength=CLASSES)
-    size[CLASSES - 1] += other
-    shares = np.log(counts / size[classes])
-    rare = np.log(max(other, 1) / max(other_kinds, 1) / max(size[CLASSES - 1], 1))
+    classes = np.minimum((before + counts / 2) * CLASSES // max(counts.sum() + other, 1), CLASSES - 1).astype(int)
+    sizes = np.bincount(classes, counts, minlength=CLASSES)
+    sizes[CLASSES - 1] += other
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], np.append(classes[order], CLASSES - 1), np.append(shares[order], rare))
+    return Vocabulary(hashes[order], counts[order], np.append(classes[order], CLASSES - 1), sizes)
 
 
 def window_codes(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -131,38 +137,135 @@ def corpus_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
     counts = texts.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     known = counts.orderBy(F.desc("n"), "word").limit(size).toArrow()
     number = known["n"].to_numpy()
-    kinds, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    return make_vocabulary(known["word"].to_numpy().view(np.uint64), number, total - int(number.sum()), kinds - len(number))
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return make_vocabulary(known["word"].to_numpy().view(np.uint64), number, total - int(number.sum()))
 
 
-def corpus_network(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """The network's answers after training on the windows of all texts."""
+def rare_cells(hashes: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """A number for a word and the classes on both sides of it."""
+    return (hashes >> np.uint64(SIDES) << np.uint64(SIDES) | sides.astype(np.uint64)).view(np.int64)
 
-    def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(WINDOWS * CLASSES, np.int64)
-        for batch in small_batches(batches, "text"):
-            hashes, first = words(batch["text"])
-            classes = vocabulary.classes[vocabulary.entries(hashes)]
-            found += np.bincount(window_codes(classes, first) * CLASSES + classes, minlength=len(found))
-        seen = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(found[seen])], ["cell", "n"])
-
-    cells = texts.mapInArrow(count_windows, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(WINDOWS * CLASSES)
-    counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    counts = counts.reshape(WINDOWS, CLASSES)
-    windows = np.flatnonzero(counts.any(axis=1))
-    return train_network(windows, counts[windows])
 
+def count_neighbours(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(kind, cell, n) over all texts: how often each class stood in each window (kind
+    0), each class beside each known word (1), and each pair of classes around each
+    other word (2)."""
+    known = len(vocabulary.hashes)
 
-def text_likelihoods(column: pa.Array, vocabulary: Vocabulary, network: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(words, summed log-probability) of each text."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, beside = np.zeros(WINDOWS * CLASSES, np.int64), np.zeros((known + 1) * 2 * NEAR, np.int64)
+        for batch in small_batches(batches, "text"):
+            hashes, first = words(batch["text"])
+            entries = vocabulary.entries(hashes)
+            classes = vocabulary.classes[entries]
+            windows = window_codes(classes, first)
+            sides = windows // FAR**2
+            cells += np.bincount(windows * CLASSES + classes, minlength=len(cells))
+            left, right = np.divmod(sides, NEAR)
+            beside += np.bincount(np.concatenate([entries * 2 * NEAR + left, (entries * 2 + 1) * NEAR + right]), minlength=len(beside))
+            rare = entries == known
+            yield _counted(2, *np.unique(rare_cells(hashes[rare], sides[rare]), return_counts=True))
+        for kind, found in ((0, cells), (1, beside[: known * 2 * NEAR])):
+            yield _counted(kind, np.flatnonzero(found), found[found > 0])
+
+    def _counted(kind: int, cell: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(cell), kind, np.int32)), pa.array(cell), pa.array(n)], ["kind", "cell", "n"])
+
+    return texts.mapInArrow(count, "kind int, cell bigint, n bigint").groupBy("kind", "cell").agg(F.sum("n").alias("n"))
+
+
+class Model(NamedTuple):
+    """What every task knows: the network's answers, the logarithms of the known words'
+    parts for each class on their left (with their share of their own class) and on
+    their right, and of the sums of all parts in a class."""
+
+    vocabulary: Vocabulary
+    network: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    sums: np.ndarray
+
+
+def beside_shares(counts: np.ndarray, usual: np.ndarray, own: int = 0) -> np.ndarray:
+    """How likely each class stands beside a word (rows), given how often it did and how
+    often it does beside words of its class. With ``own`` 1, for one of these
+    occurrences, which does not count itself: a rare word is no evidence of its place."""
+    left = np.maximum(counts - own, 0) + PRIOR * usual
+    return left / (np.maximum(counts.sum(axis=1, keepdims=True) - own, 0) + PRIOR)
+
+
+def _rare_parts(counts: DataFrame, size: float, usual: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """(kind, cell, part) for all words that are not known: the logarithm of each cell's
+    part (kind 1), and sums of parts for each pair of classes (kind 0)."""
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((NEAR, NEAR))
+        for large in batches:
+            for at in range(0, len(large), 4096):
+                lists = large["cells"].slice(at, 4096)
+                word = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+                flat = lists.flatten()
+                cell, n = flat.field("cell").to_numpy(), flat.field("n").to_numpy()
+                sides = np.divmod(cell & ((1 << SIDES) - 1), NEAR)
+                counts = [np.bincount(word * NEAR + side, n, minlength=len(lists) * NEAR).reshape(-1, NEAR) for side in sides]
+                share = counts[0].sum(axis=1, keepdims=True) / size
+                left, right = (beside_shares(c, u) for c, u in zip(counts, usual, strict=True))
+                total += (share * left).T @ right
+                left, right = (beside_shares(c, u, own=1) for c, u in zip(counts, usual, strict=True))
+                part = np.log(share[word, 0] * left[word, sides[0]] * right[word, sides[1]])
+                yield pa.RecordBatch.from_arrays([pa.array(np.ones(len(cell), np.int32)), pa.array(cell), pa.array(part)], ["kind", "cell", "part"])
+        found = [pa.array(np.zeros(NEAR * NEAR, np.int32)), pa.array(np.arange(NEAR * NEAR)), pa.array(total.ravel())]
+        yield pa.RecordBatch.from_arrays(found, ["kind", "cell", "part"])
+
+    word = F.shiftright("cell", SIDES)
+    lists = counts.filter("kind = 2").groupBy(word.alias("word")).agg(F.collect_list(F.struct("cell", "n")).alias("cells"))
+    return lists.select("cells").mapInArrow(parts, "kind int, cell bigint, part double")
+
+
+def fit_model(texts: DataFrame, vocabulary: Vocabulary) -> tuple[Model, DataFrame]:
+    """The model of all texts, and the table (cell, part) of the words beyond it."""
+    counts = count_neighbours(texts, vocabulary).checkpoint()
+    known = len(vocabulary.hashes)
+
+    def collected(kind: int, size: int) -> np.ndarray:
+        rows, found = counts.filter(F.col("kind") == kind).select("cell", "n").toArrow(), np.zeros(size)
+        found[rows["cell"].to_numpy()] = rows["n"].to_numpy()
+        return found
+
+    cells = collected(0, WINDOWS * CLASSES).reshape(WINDOWS, CLASSES)
+    seen = np.flatnonzero(cells.any(axis=1))
+    network = train_network(seen, cells[seen])
+    around = cells.reshape(NEAR, NEAR, -1, CLASSES).sum(axis=2)
+    usual = [(c + 1) / (c.sum(axis=0) + NEAR) for c in (around.sum(axis=1), around.sum(axis=0))]  # by class beside and own class
+    rare = _rare_parts(counts, max(vocabulary.sizes[-1], 1), (usual[0][:, -1], usual[1][:, -1])).checkpoint()
+
+    beside = collected(1, known * 2 * NEAR).reshape(known, 2, NEAR)
+    own = vocabulary.classes[:known]
+    share = (vocabulary.counts / vocabulary.sizes[own])[:, None]
+    left, right = (beside_shares(beside[:, i], usual[i][:, own].T) for i in (0, 1))
+    sums = np.stack([(share * left)[own == c].T @ right[own == c] for c in range(CLASSES)]).reshape(CLASSES, -1)
+    left, right = (beside_shares(beside[:, i], usual[i][:, own].T, own=1) for i in (0, 1))
+    more = rare.filter("kind = 0").groupBy("cell").agg(F.sum("part").alias("part")).toArrow()
+    sums[-1, more["cell"].to_numpy()] += more["part"].to_numpy()
+    logs = [np.log(np.maximum(x, 1e-300)).astype(np.float32) for x in (share * left, right, sums)]
+    return Model(vocabulary, network, *logs), rare.filter("kind = 1").select("cell", "part")
+
+
+def text_likelihoods(column: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(words, summed log-probability) of each text, without the parts of the words that
+    are not known, and these: (text, cell) of each."""
     hashes, first = words(column)
-    entries = vocabulary.entries(hashes)
-    classes = vocabulary.classes[entries]
-    logs = network[window_codes(classes, first), classes] + vocabulary.shares[entries]
-    sums = np.append(0.0, np.cumsum(logs, dtype=np.float64))
-    return np.diff(first), sums[first[1:]] - sums[first[:-1]]
+    entries = model.vocabulary.entries(hashes)
+    classes = model.vocabulary.classes[entries]
+    windows = window_codes(classes, first)
+    sides = windows // FAR**2
+    known = entries < len(model.left)
+    logs = model.network[windows, classes].astype(float) - model.sums[classes, sides]
+    left, right = np.divmod(sides[known], NEAR)
+    logs[known] += model.left[entries[known], left] + model.right[entries[known], right]
+    sums = np.append(0.0, np.cumsum(logs))
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))[~known]
+    return np.diff(first), sums[first[1:]] - sums[first[:-1]], text, rare_cells(hashes[~known], sides[~known])
 
 
 def score_likelihood(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -175,19 +278,30 @@ def score_likelihood(documents: DataFrame, key: str = "doc_id", text: str = "tex
     """
     checkpoint_root(documents.sparkSession)
     ship_package(documents.sparkSession)
-    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    vocabulary = corpus_vocabulary(rows.select("text"))
-    network = corpus_network(rows.select("text"), vocabulary)
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
+    model, rare = fit_model(rows.select("text"), corpus_vocabulary(rows.select("text")))
+    names = ["row", "key", "n_words", "log_likelihood", "cell", "times"]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            count, total = text_likelihoods(batch["text"], vocabulary, network)
-            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(count), pa.array(total)], ["key", "n_words", "log_likelihood"])
+            count, total, place, cells = text_likelihoods(batch["text"], model)
+            row = batch["row"].to_numpy()
+            # A text's own row meets no word: no two neighbours have this number.
+            own = row << SIDES | (1 << SIDES) - 1
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["key"], pa.array(count), pa.array(total), pa.array(own), pa.nulls(len(row), pa.int64())], names)
+            pairs, times = np.unique(np.column_stack([place, cells]), axis=0, return_counts=True) if len(cells) else (np.empty((0, 2), int), np.empty(0, int))
+            none = [pa.nulls(len(pairs), kind) for kind in (batch["key"].type, pa.int64(), pa.float64())]
+            yield pa.RecordBatch.from_arrays([pa.array(row[pairs[:, 0]]), *none, pa.array(pairs[:, 1]), pa.array(times)], names)
 
     kind = rows.schema["key"].dataType.simpleString()
-    found = rows.mapInArrow(scored, f"key {kind}, n_words bigint, log_likelihood double")
+    found = rows.mapInArrow(scored, f"row bigint, key {kind}, n_words bigint, log_likelihood double, cell bigint, times bigint")
+    summed = found.join(rare, "cell", "left").groupBy("row").agg(
+        F.first("key", ignorenulls=True).alias(key),
+        F.max("n_words").alias("n_words"),
+        F.sum(F.coalesce("log_likelihood", F.col("times") * F.col("part"))).alias("log_likelihood"),
+    )
     mean = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
-    return found.select(F.col("key").alias(key), "n_words", "log_likelihood", mean.alias("mean_log_likelihood"))
+    return summed.select(key, "n_words", "log_likelihood", mean.alias("mean_log_likelihood"))
 
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
