@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Fewer groups than this can each hold more than this fraction of all rows.
 MANY = 10_000
+# Rows up to which a table of group sizes is broadcast.
+SMALL = 200_000
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, on: str, size: str) -> DataFrame:
@@ -33,7 +35,9 @@ def deal(one: DataFrame, other: DataFrame, on: str, most: int) -> tuple[DataFram
     def parts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(on).agg(F.ceil(F.count("*") / F.lit(most)).cast("int").alias(name))
 
-    sizes = parts(one, "sides").join(parts(other, "turns"), on)
+    sizes = parts(one, "sides").join(parts(other, "turns"), on).checkpoint()
+    if sizes.count() <= SMALL:
+        sizes = F.broadcast(sizes)
     mine, every = (lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")), (lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)))
     first = one.join(sizes, on).withColumn("side", mine("sides")).withColumn("turn", every("turns"))
     second = other.join(sizes, on).withColumn("turn", mine("turns")).withColumn("side", every("sides"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import product
 from math import ceil, log
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,11 @@ from pagetables.session import checkpoint_root, ship_package
 GROUPS = 12
 # Words of each side that meet in a task.
 TOGETHER = 8192
+# Words in a leaf of the trie, words that search a leaf at once, and letters up to
+# which words are compared in arrays.
+LEAF = 32
+ABREAST = 2048
+WIDTH = 24
 LETTERS = "A-Za-z\\u00C0-\\u00FF"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -37,7 +43,7 @@ def letter_counts(words: list[str]) -> np.ndarray:
     """How many letters of each group every word has."""
     codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
     word = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    return np.bincount(word * GROUPS + codes % GROUPS, minlength=len(words) * GROUPS).reshape(-1, GROUPS)
+    return np.bincount(word * GROUPS + codes % GROUPS, minlength=len(words) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -50,18 +56,53 @@ def one_edit(a: str, b: str) -> bool:
     return a[at + (len(a) == len(b)) :] == b[at + 1 :]
 
 
+class Letters(NamedTuple):
+    """The letters of words that are not long, aligned at both ends."""
+
+    left: np.ndarray
+    right: np.ndarray
+    size: np.ndarray
+
+
+def aligned(words: list[str]) -> Letters:
+    short = [w.encode("latin-1") if len(w) <= WIDTH else b"" for w in words]
+    left, right = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, WIDTH) for x in ([w.ljust(WIDTH, b"\0") for w in short], [w.rjust(WIDTH, b"\0") for w in short]))
+    return Letters(left, right[:, ::-1], np.array([len(w) for w in words], int))
+
+
+def verified(tree: list[str], asked: list[str], own: Letters, wanted: Letters, w: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Which of the pairs of places are one edit apart: from both ends, they must agree
+    in all letters but the edited one."""
+    longer, shorter = np.maximum(own.size[w], wanted.size[q]), np.minimum(own.size[w], wanted.size[q])
+    ends = [np.minimum((a[w] != b[q]).argmax(axis=1), shorter) for a, b in ((own.left, wanted.left), (own.right, wanted.right))]
+    good = np.where(longer == shorter, ends[0] + ends[1] == shorter - 1, (longer == shorter + 1) & (ends[0] + ends[1] >= shorter))
+    good &= (own.left[w] != wanted.left[q]).any(axis=1)
+    for at in np.flatnonzero(longer > WIDTH):
+        good[at] = one_edit(tree[w[at]], asked[q[at]])
+    return good
+
+
 def search_trie(tree: list[str], asked: list[str], level: int) -> list[tuple[int, int]]:
     """(place in ``asked``, place in ``tree``) of all words one edit apart, through the
     levels of the trie from ``level`` on."""
-    own, wanted = letter_counts(tree), letter_counts(asked)
+    if not tree or not asked:
+        return []
+    own, wanted, found = letter_counts(tree), letter_counts(asked), []
+    letters, others = aligned(tree), aligned(asked)
     order = np.lexsort(own.T[::-1])
-    own, found = own[order], []
+    own = own[order]
 
     def visit(low: int, high: int, level: int, alive: np.ndarray, surplus: np.ndarray, deficit: np.ndarray) -> None:
         """The node over rows ``low`` to ``high``, with what each word has spent."""
-        if level == GROUPS:
-            there = [tree[i] for i in order[low:high]]
-            found.extend((q, int(order[low + i])) for q in alive.tolist() for i, word in enumerate(there) if one_edit(asked[q], word))
+        if level == GROUPS or high - low <= LEAF:
+            for at in range(0, len(alive), ABREAST):
+                part = slice(at, at + ABREAST)
+                more = own[None, low:high, level:] - wanted[alive[part], None, level:]
+                over, under = surplus[part, None] + np.maximum(more, 0).sum(axis=2), deficit[part, None] + np.maximum(-more, 0).sum(axis=2)
+                query, word = np.nonzero((over <= 1) & (under <= 1))
+                query, word = alive[part][query], order[low + word]
+                good = verified(tree, asked, letters, others, word, query)
+                found.extend(zip(query[good].tolist(), word[good].tolist(), strict=True))
             return
         counts, first = np.unique(own[low:high, level], return_index=True)
         for count, start, stop in zip(counts, first, [*first[1:], high - low], strict=True):
@@ -73,8 +114,7 @@ def search_trie(tree: list[str], asked: list[str], level: int) -> list[tuple[int
 
     # The shuffle keys have spent what the top levels cost.
     top = own[:1, :level] - wanted[:, :level]
-    if len(tree) and len(asked):
-        visit(0, len(tree), level, np.arange(len(asked)), (top > 0).sum(axis=1), (top < 0).sum(axis=1))
+    visit(0, len(tree), level, np.arange(len(asked)), (top > 0).sum(axis=1), (top < 0).sum(axis=1))
     return found
 
 
@@ -83,7 +123,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
     apart, in both orders."""
     spark = words.sparkSession
     ship_package(spark)
-    levels = min(GROUPS, max(1, ceil(log(max(1, words.count() / TOGETHER)) / log(2)) + 1))
+    levels = min(GROUPS, max(1, ceil(log(max(1, words.count() / TOGETHER)) / log(3))))
     # A pair is searched from the word whose key is smaller, so half of the steps do.
     steps = [s for s in product((0, 1, -1), repeat=levels) if s.count(1) <= 1 and s.count(-1) <= 1 and s >= (0,) * levels]
 
