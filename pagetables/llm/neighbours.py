@@ -29,14 +29,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pagetables.llm.skew import deal
 from pagetables.session import checkpoint_root, ship_package
 
-PROJECTIONS = 8
-# Vectors in a cell, rows of the sample that places the cells, queries that
-# search a cell in one task, and vectors in a leaf of a cell's own tree.
+PROJECTIONS = 4
+# Vectors in a cell, rows of the sample that places the cells, and vectors in a leaf
+# of a cell's own tree.
 CELL = 8192
 SAMPLE = 50_000
-TOGETHER = 8192
 LEAF = 64
 # Queries that advance through a cell together, and the share of the largest
 # product by which a matrix product may differ from an exact one.
@@ -228,11 +228,8 @@ def nearest(
         return pd.Series(found)
 
     indexed = kept.withColumn("cell", cell_of("vector")).checkpoint()
-    shares = indexed.groupBy("cell").agg(F.ceil(F.count("*") / F.lit(2 * CELL)).cast("int").alias("shares"))
-    indexed = indexed.join(shares, "cell").withColumn("share", F.pmod(F.xxhash64("id"), F.col("shares")).cast("int")).drop("shares")
-    asked = rows.filter(is_query(F.col("id"))).select(F.col("id").alias("query"), F.col("vector").alias("asked"))
-    groups = 1 + asked.count() // TOGETHER
-    asked = asked.withColumn("home", home_of("asked")).withColumn("turn", F.pmod(F.xxhash64("query"), F.lit(groups)).cast("int")).checkpoint()
+    asked = rows.filter(is_query(F.col("id"))).select("id", F.col("vector").alias("asked"))
+    asked = asked.withColumn("home", home_of("asked")).checkpoint()
 
     def answers(queries: DataFrame) -> DataFrame:
         """The best of each (query, cell) for queries with a ``cell``."""
@@ -240,22 +237,22 @@ def nearest(
         def searched(cell: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
             if not len(cell) or not len(own):
                 return pd.DataFrame({"query": [], "vec": [], "score": []})
-            return search_cell(space, cell["id"].to_numpy(), _matrix(cell["vector"]), own["query"].to_numpy(), _matrix(own["asked"]), count, limit)
+            return search_cell(space, cell["id"].to_numpy(), _matrix(cell["vector"]), own["id"].to_numpy(), _matrix(own["asked"]), count, limit)
 
-        sent = queries.join(shares, "cell").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares")
-        turns = indexed.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-        place = ("cell", "share", "turn")
-        return turns.groupBy(*place).cogroup(sent.groupBy(*place)).applyInPandas(searched, FOUND)
+        # A cell travels only to queries that search it.
+        cells, sent = deal(indexed, queries, "cell", 2 * CELL)
+        place = ("cell", "side", "turn")
+        return cells.groupBy(*place).cogroup(sent.groupBy(*place)).applyInPandas(searched, FOUND)
 
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec")
 
     def top(found: DataFrame) -> DataFrame:
         return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= count)
 
-    at_home = top(answers(asked.select("query", "asked", "turn", F.col("home").alias("cell")))).checkpoint()
-    worst = at_home.filter(F.col("rank") == count).select("query", "score")
+    at_home = top(answers(asked.select("id", "asked", F.col("home").alias("cell")))).checkpoint()
+    worst = at_home.filter(F.col("rank") == count).select(F.col("query").alias("id"), "score")
     open_cells = cells_left("asked", "home", F.coalesce("score", F.lit(float("nan"))))
-    further = asked.join(worst, "query", "left").select("query", "asked", "turn", F.explode(open_cells).alias("cell"))
+    further = asked.join(worst, "id", "left").select("id", "asked", F.explode(open_cells).alias("cell"))
     every = top(at_home.drop("rank").unionByName(answers(further)))
     return every.select(F.col("query").alias("query_id"), "rank", F.col("vec").alias(key), "score")
 
