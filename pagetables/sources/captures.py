@@ -84,20 +84,19 @@ def read_networks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(NETWORKS_SCHEMA).parquet(path)
 
 
-def scan_html_files(spark: SparkSession, folder: str, index: DataFrame | None = None, fetched_at=None, pattern: str = "*.html") -> DataFrame:
-    """Pages from a folder of ``<page_id>.html`` files, each read whole, or of one
-    file in each folder ``page_id=<page_id>`` whose name fits ``pattern``.
+def scan_html_files(spark: SparkSession, folder: str, index: DataFrame | None = None, fetched_at=None) -> DataFrame:
+    """Pages from a folder of ``<page_id>.html`` files, each read whole.
 
     ``index`` (``page_id, source_url, fetched_at``) supplies what the files do
     not hold; without it ``source_url`` is the file path. The file path is kept
     as lineage in ``file_path``.
     """
     files = (
-        spark.read.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
+        spark.read.text(folder, wholetext=True, pathGlobFilter="*.html", recursiveFileLookup=True)
         .select(F.col("value").alias("html"), F.col("_metadata.file_path").alias("file_path"))
     )
     files = files.withColumn(
-        "page_id", F.regexp_extract("file_path", r"([0-9]+)(?:\.html|/[^/]*)\z", 1).try_cast("bigint")
+        "page_id", F.regexp_extract("file_path", r"([0-9]+)\.html\z", 1).try_cast("bigint")
     )
     if index is not None:
         files = files.join(index.select("page_id", "source_url", "fetched_at"), "page_id", "left")
@@ -134,14 +133,13 @@ def capture_scan(spark: SparkSession, registry_path: str, routing_path: str, pag
     """Capture inventory: one row per (site, page_id) with its status and size.
 
     Pages fit for extraction go to ``pages_path`` and the others to
-    ``quarantine_path``, both with their html. Repeated deliveries are identical,
-    so the inventory may keep any copy; it shuffles no html. A page table keeps
-    repeats, which every extraction drops after its parse.
+    ``quarantine_path``, both with their html and each capture once. Repeated
+    deliveries are identical, so any copy may stay.
     """
     scanned = scan_captures(
         {"registry": read_captures(spark, registry_path), "routing": read_captures(spark, routing_path)}
     )
-    ok_pages(scanned).write.mode("errorifexists").partitionBy("site").parquet(pages_path)
+    ok_pages(scanned).dropDuplicates(["site", "page_id"]).write.mode("errorifexists").partitionBy("site").parquet(pages_path)
     bad = scanned.filter(F.col("status") != "ok")
     bad.dropDuplicates(["site", "page_id"]).write.mode("errorifexists").partitionBy("site").parquet(quarantine_path)
     inventory = scanned.select("site", "page_id", "source_url", "fetched_at", "status", "n_chars")
