@@ -205,21 +205,21 @@ def _rare_parts(counts: DataFrame, size: float, usual: tuple[np.ndarray, np.ndar
                 lists = large["cells"].slice(at, 4096)
                 word = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
                 flat = lists.flatten()
-                cell, n = flat.field("cell").to_numpy(), flat.field("n").to_numpy()
-                sides = np.divmod(cell & ((1 << SIDES) - 1), NEAR)
+                around, n = flat.field("sides").to_numpy(), flat.field("n").to_numpy()
+                cell, sides = large["word"].slice(at, 4096).to_numpy()[word] << SIDES | around, np.divmod(around, NEAR)
                 counts = [np.bincount(word * NEAR + side, n, minlength=len(lists) * NEAR).reshape(-1, NEAR) for side in sides]
                 share = counts[0].sum(axis=1, keepdims=True) / size
                 left, right = (beside_shares(c, u) for c, u in zip(counts, usual, strict=True))
                 total += (share * left).T @ right
                 left, right = (beside_shares(c, u, own=1) for c, u in zip(counts, usual, strict=True))
                 part = np.log(share[word, 0] * left[word, sides[0]] * right[word, sides[1]])
-                yield pa.RecordBatch.from_arrays([pa.array(np.ones(len(cell), np.int32)), pa.array(cell), pa.array(part)], ["kind", "cell", "part"])
-        found = [pa.array(np.zeros(NEAR * NEAR, np.int32)), pa.array(np.arange(NEAR * NEAR)), pa.array(total.ravel())]
+                yield pa.RecordBatch.from_arrays([pa.array(np.ones(len(cell), np.int32)), pa.array(cell), pa.array(part.astype(np.float32))], ["kind", "cell", "part"])
+        found = [pa.array(np.zeros(NEAR * NEAR, np.int32)), pa.array(np.arange(NEAR * NEAR)), pa.array(total.ravel().astype(np.float32))]
         yield pa.RecordBatch.from_arrays(found, ["kind", "cell", "part"])
 
-    word = F.shiftright("cell", SIDES)
-    lists = counts.filter("kind = 2").groupBy(word.alias("word")).agg(F.collect_list(F.struct("cell", "n")).alias("cells"))
-    return lists.select("cells").mapInArrow(parts, "kind int, cell bigint, part double")
+    around = F.col("cell").bitwiseAND((1 << SIDES) - 1).cast("int").alias("sides")
+    lists = counts.filter("kind = 2").groupBy(F.shiftright("cell", SIDES).alias("word")).agg(F.collect_list(F.struct(around, "n")).alias("cells"))
+    return lists.mapInArrow(parts, "kind int, cell bigint, part float")
 
 
 def fit_model(texts: DataFrame, vocabulary: Vocabulary) -> tuple[Model, DataFrame]:
@@ -295,10 +295,12 @@ def score_likelihood(documents: DataFrame, key: str = "doc_id", text: str = "tex
 
     kind = rows.schema["key"].dataType.simpleString()
     found = rows.mapInArrow(scored, f"row bigint, key {kind}, n_words bigint, log_likelihood double, cell bigint, times bigint")
+    # Whole millionths add up to the same sum in any order.
+    parts = F.sum(F.round(F.col("part") * 1_000_000).cast("bigint") * F.col("times")) / 1_000_000
     summed = found.join(rare, "cell", "left").groupBy("row").agg(
         F.first("key", ignorenulls=True).alias(key),
         F.max("n_words").alias("n_words"),
-        F.sum(F.coalesce("log_likelihood", F.col("times") * F.col("part"))).alias("log_likelihood"),
+        (F.max("log_likelihood") + F.coalesce(parts, F.lit(0.0))).alias("log_likelihood"),
     )
     mean = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
     return summed.select(key, "n_words", "log_likelihood", mean.alias("mean_log_likelihood"))
