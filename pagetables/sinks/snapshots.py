@@ -58,10 +58,11 @@ def write_headers(spark: SparkSession, path: str, columns, days: list[str]) -> N
     many they are."""
     if not days:
         return
-    header = ",".join(columns)
-    rows = [(header, f"{dt.date.fromisoformat(day):%d_%b_%Y}") for day in days]
-    empty = spark.createDataFrame(rows, f"value string, {SNAPSHOT} string").coalesce(1)
-    empty.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SNAPSHOT).text(path)
+    # A file without a header of its own, whose only row is the column names.
+    rows = [(*columns, f"{dt.date.fromisoformat(day):%d_%b_%Y}") for day in days]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*columns, SNAPSHOT)])
+    names = spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    names.options(**CSV_OPTIONS | {"header": "false"}).partitionBy(SNAPSHOT).csv(path)
 
 
 def read_csv_snapshots(spark: SparkSession, root: str, dataset: str, columns) -> DataFrame:
