@@ -20,15 +20,21 @@ FACTOR = 4
 BLOCK = 32
 
 
-def exchange_presence(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct ``(asn, Url)``: where known networks are present by their latest
-    registry capture that has an exchange list."""
+def listed_exchanges(spark: SparkSession, root: str) -> DataFrame:
+    """``(asn, Url, Exchange)`` of every port with an exchange link in the latest registry
+    capture of each known network that has an exchange list."""
     ds = D.REGISTRY_EXCHANGES
     parsed = D.parse_pages(tables.registry_captures(spark, root), (ds,))
     latest = latest_pages(parsed, section_present(ds), by=("source_url",))
     rows = D.dataset_rows(parsed, ds).join(latest.select("page_id"), "page_id", "left_semi").filter(F.col("Url") != C.MISSING)
     known = tables.networks(spark, root).select("asn", F.col("registry_url").alias("source_url"))
-    return rows.select("source_url", "Url").join(known, "source_url").select("asn", "Url").distinct()
+    return rows.select("source_url", "Url", "Exchange").join(known, "source_url").select("asn", "Url", "Exchange")
+
+
+def exchange_presence(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ``(asn, Url)``: where known networks are present by their latest
+    registry capture that has an exchange list."""
+    return listed_exchanges(spark, root).select("asn", "Url").distinct()
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
