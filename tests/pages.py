@@ -69,11 +69,12 @@ def registry_page(ports=(), facilities=()):
     return f'<html><body><div id="list-exchanges">{listed}</div><div id="list-facilities">{halls}</div></body></html>'
 
 
-def routing_page(prefixes=(), peers=(), exchanges=()):
+def routing_page(prefixes=(), peers=(), exchanges=(), prefixes6=()):
     """A made-up routing report: peers are (description, ASN), exchanges
     (name, country code, city, IPv4 addresses)."""
     tables = {
         "prefixes": [f'<td><a href="#">{p}</a></td><td>x</td>' for p in prefixes],
+        "prefixes6": [f'<td><a href="#">{p}</a></td><td>x</td>' for p in prefixes6],
         "peers": [f'<td>1</td><td>{name}</td><td></td><td><a href="#">AS{asn}</a></td>' for name, asn in peers],
         "ix": [f'<td><a href="#">{n}</a></td><td>{c}</td><td>{t}</td><td>{"<br/>".join(v4)}</td><td></td>' for n, c, t, v4 in exchanges],
     }
