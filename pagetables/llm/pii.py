@@ -18,8 +18,9 @@ score above which a proposal is reported is calibrated on examples that the
 trees have not seen: at each score above it, at least ``precision`` of them are
 personal data.
 
-Texts are read once by built-in expressions; training uses at most
-``max_examples`` proposals, everything else covers all rows.
+Texts are read once by built-in expressions. Training and calibration use every
+example: the trees see only the format of a span, so examples of one format are
+counted and enter as one weighted row.
 """
 
 from __future__ import annotations
@@ -145,7 +146,8 @@ def _proposals(found: DataFrame) -> DataFrame:
 def _threshold(scored: DataFrame, precision: float) -> float:
     """The lowest score, in hundredths, above which every hundredth has enough
     personal data; above 1 if none has."""
-    bins = scored.groupBy(F.floor(F.col("score") * 100).alias("bin")).agg(F.sum("label").alias("right"), F.count("*").alias("all"))
+    right = F.sum(F.col("label") * F.col("weight")).alias("right")
+    bins = scored.groupBy(F.floor(F.col("score") * 100).alias("bin")).agg(right, F.sum("weight").alias("all"))
     best = 2.0
     for row in sorted(bins.collect(), key=lambda r: -r.bin):  # at most 101 rows
         if row.right < precision * (row["all"] + 1):  # a handful of examples proves nothing
@@ -154,15 +156,22 @@ def _threshold(scored: DataFrame, precision: float) -> float:
     return best
 
 
-def _selected(found: DataFrame, max_examples: int, precision: float) -> DataFrame | None:
+def _examples(proposals: DataFrame) -> DataFrame:
+    """``(features, label, held, weight)``: all labelled proposals, counted by their
+    format; ``held`` ones are kept from the trees."""
+    held = (F.col("order") % 4 == 0).alias("held")
+    return proposals.filter("label is not null").groupBy("features", "label", held).agg(F.count("*").cast("double").alias("weight"))
+
+
+def _selected(found: DataFrame, precision: float) -> DataFrame | None:
     """Proposals, apart from checked spans, that the trees take for personal
     data; None where the corpus has no examples of both classes."""
     proposals = _proposals(found).checkpoint()
-    examples = proposals.filter("label is not null").orderBy("order", "row", "start").limit(max_examples).checkpoint()
-    learn, held = examples.filter("order % 4 != 0"), examples.filter("order % 4 = 0")
+    examples = _examples(proposals).checkpoint()
+    learn, held = examples.filter("not held"), examples.filter("held")
     if learn.select("label").distinct().count() < 2:
         return None
-    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=7).fit(learn)
+    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=7, weightCol="weight").fit(learn)
 
     def scored(rows: DataFrame) -> DataFrame:
         return trees.transform(rows).withColumn("score", vector_to_array("probability")[1])
@@ -172,9 +181,7 @@ def _selected(found: DataFrame, max_examples: int, precision: float) -> DataFram
     return chosen.groupBy("row").agg(F.collect_set(F.struct("place", "start", "stop", "kind")).alias("added"))
 
 
-def find_personal_data(
-    documents: DataFrame, key: str = "doc_id", text: str = "text", max_examples: int = 50_000, precision: float = 0.98
-) -> DataFrame:
+def find_personal_data(documents: DataFrame, key: str = "doc_id", text: str = "text", precision: float = 0.98) -> DataFrame:
     """One row per document: key, n_email, n_ip, n_card, n_phone, n_added,
     base_sha256 (of the checked spans) and spans (all, as ``kind:start:stop`` by
     kind, then start, comma-joined).
@@ -186,7 +193,7 @@ def find_personal_data(
     """
     checkpoint_root(documents.sparkSession)
     found = _scan(documents, key, text).checkpoint()  # the texts are read once
-    added = _selected(found, max_examples, precision)
+    added = _selected(found, precision)
     if added is None:
         every = found.withColumn("added", F.array().cast(LISTED))
     else:
