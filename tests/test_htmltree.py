@@ -1,5 +1,8 @@
 """The page tree and its selectors, without Spark."""
 
+import gc
+import weakref
+
 import pytest
 
 from pagetables.functions import htmltree as ht
@@ -99,3 +102,15 @@ def test_deep_nesting_does_not_recurse():
 )
 def test_only_markup_that_was_cut_off_is_left_out(page, text):
     assert ht.visible_text(ht.parse(page)) == text
+
+
+def test_a_tree_is_freed_without_the_garbage_collector():
+    gc.disable()
+    try:
+        root = ht.parse("<div><p>a<p>b</div>")
+        known = weakref.ref(ht.find(root, ht.matcher(tag="p")))
+        assert known() is not None
+        del root
+        assert known() is None
+    finally:
+        gc.enable()
