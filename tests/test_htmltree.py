@@ -114,3 +114,9 @@ def test_a_tree_is_freed_without_the_garbage_collector():
         assert known() is None
     finally:
         gc.enable()
+
+
+def test_plain_and_odd_tags_give_the_same_tree():
+    plain = ht.parse('<DIV id="a" data-x="1 &amp; 2"><b class="">x</b></DIV><title>a <b></title>')
+    odd = ht.parse("<DIV  id='a' data-x = '1 &amp; 2' ><b class='' >x</b ></DIV ><title >a <b></title >")
+    assert ht.outer_html(plain) == ht.outer_html(odd)
