@@ -47,6 +47,12 @@ def read_history(spark: SparkSession, path: str, data_columns) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*history_columns(data_columns))
 
 
+def append_by_day(rows: DataFrame, path: str) -> None:
+    """Append rows to a table partitioned by ``Date``, rebalanced by day: few files per
+    day however many tasks hold its rows, and large days split by AQE."""
+    rows.hint("rebalance", "Date").write.mode("append").partitionBy("Date").parquet(path)
+
+
 def batch_days(rows: DataFrame) -> list[str]:
     """The days of a batch as the history stores them."""
     return [row.day for row in rows.select(stringify("Date").alias("day")).distinct().collect()]  # one row a day
@@ -81,8 +87,7 @@ def append_new(
     inserted = audited.filter(F.col("status") == INSERTED).select(
         *[stringify(c).alias(c) for c in history_columns(data_columns)]
     )
-    # Rebalanced by day: few files per day, large days split by AQE.
-    inserted.hint("rebalance", "Date").write.mode("append").partitionBy("Date").parquet(path)
+    append_by_day(inserted, path)
     return audited
 
 

@@ -20,7 +20,7 @@ from pagetables.operators.dedup import DEFAULT_KEYS, INSERTED, load_audit
 from pagetables.plans import datasets as D
 from pagetables.plans.jobs import per_dataset
 
-from pagetables.sinks.history import batch_days, history_columns, keys_of_days, path_exists, read_history
+from pagetables.sinks.history import append_by_day, batch_days, history_columns, keys_of_days, path_exists, read_history
 from pagetables.sources.captures import PAGES_SCHEMA, read_exchange_history, read_loaded_keys
 
 ARRIVAL_ORDER = ("page_id", "row_pos")
@@ -108,7 +108,7 @@ def exchange_stream_load(
             written = _read_or_empty(spark, audit_path, AUDIT_SCHEMA).filter(F.col("batch_id") == batch_id)
         inserted = written.filter(F.col("status") == INSERTED).select(*ARRIVAL_ORDER)
         missing = rows.join(inserted, list(ARRIVAL_ORDER), "left_semi").join(stored, list(DEFAULT_KEYS), "left_anti")
-        missing.select(*_as_text(cols)).write.mode("append").partitionBy("Date").parquet(target)
+        append_by_day(missing.select(*_as_text(cols)), target)
 
     return (
         capture_stream(spark, source)
@@ -156,12 +156,12 @@ def routing_stream_load(
             path = f"{history_root.rstrip('/')}/{ds.name}"
             written = keys_of_days(read_history(spark, path, ds.columns), batch_days(inserted))
             missing = inserted.join(written, list(DEFAULT_KEYS), "left_anti")
-            missing.select(*_as_text(history_columns(ds.columns))).write.mode("append").partitionBy("Date").parquet(path)
+            append_by_day(missing.select(*_as_text(history_columns(ds.columns))), path)
             return inserted.select(F.lit(ds.name).alias("dataset"), "source_url", "row_key", "Date", "page_id")
 
         # The key index is appended last, once every dataset's rows are stored.
         new_keys = per_dataset(load_one, datasets)
-        reduce(DataFrame.unionByName, new_keys).write.mode("append").partitionBy("Date").parquet(key_index)
+        append_by_day(reduce(DataFrame.unionByName, new_keys), key_index)
 
     return (
         capture_stream(spark, source)

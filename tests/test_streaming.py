@@ -114,3 +114,13 @@ def test_hourly_rates_count_repeated_deliveries_once(spark, scratch):
     S.drain(S.capture_rate_stream(spark, {"registry": f"{scratch}/src"}, f"{scratch}/rates", f"{scratch}/checkpoint"))
     rates = {r.window_start.hour: (r.captures, r.html_chars) for r in S.read_capture_rate(spark, f"{scratch}/rates").collect()}
     assert rates == {10: (2, 2 * len(REGISTRY_PAGE)), 11: (1, len(REGISTRY_PAGE))}
+
+
+def test_routing_stream_writes_one_small_file_a_day(spark, scratch):
+    # Made-up captures of two days.
+    rows = [(i, f"https://routes.example.net/AS{i}", dt.datetime(2024, 1, 1 + i % 2, 10), ROUTING_PAGE) for i in range(8)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/src")
+    S.drain(S.routing_stream_load(spark, f"{scratch}/src", *[f"{scratch}/{part}" for part in ("index", "history", "checkpoint")]))
+    for table in ("index", "history/routing_prefixes_v4"):
+        files = spark.read.parquet(f"{scratch}/{table}").select(F.col("Date").cast("string"), F.input_file_name()).distinct()
+        assert sorted(day for day, _ in files.collect()) == ["2024-01-01", "2024-01-02"]
