@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from pagetables.operators.extract import register_by_value
+from pagetables.operators.extract import page_by_page, register_by_value
 from pagetables.plans import datasets as D
 from pagetables.plans import tables
 from pagetables.plans.daily import latest_pages, section_present
@@ -66,7 +66,7 @@ def shortest(prefixes: Column, bits: int) -> Column:
     def lists(batch):
         import pyarrow as pa
 
-        return pa.array([shortest_list(row or [], bits) for row in batch.to_pylist()], pa.list_(pa.string()))
+        return page_by_page(lambda row: shortest_list(row or [], bits), batch, pa.list_(pa.string()))
 
     register_by_value()
     return F.arrow_udf(lists, ArrayType(StringType()))(prefixes)

@@ -1,6 +1,9 @@
 import ipaddress
 import random
 
+import pyarrow as pa
+
+from pagetables.plans import filterlists
 from pagetables.plans.filterlists import shortest_list, write_range
 
 
@@ -26,3 +29,24 @@ def test_ipv6_text():
     texts |= {"1:0:2:3:4:5:6:7": "1:0:2:3:4:5:6:7", "1:2:3:4:5:6:0:0": "1:2:3:4:5:6::", "0:0:1:2:3:4:5:10": "::1:2:3:4:5:10", "10:0:0:0:0:0:0:1": "10::1"}
     for groups, text in texts.items():
         assert write_range(int(ipaddress.ip_address(groups)), 128, 128) == f"{text}/128"
+
+
+def test_few_lists_are_held_as_python_objects(monkeypatch):
+    held, most = 0, 0
+
+    class Listed(list):
+        def __init__(self, *args):
+            nonlocal held, most
+            super().__init__(*args)
+            held += 1
+            most = max(most, held)
+
+        def __del__(self):
+            nonlocal held
+            held -= 1
+
+    monkeypatch.setattr(filterlists.F, "arrow_udf", lambda function, _: lambda column: function)
+    monkeypatch.setattr(filterlists, "shortest_list", lambda prefixes, bits: Listed(prefixes))
+    pages = [["10.0.0.0/8"], None, []] * 100
+    assert filterlists.shortest(None, 32)(pa.array(pages)).to_pylist() == [page or [] for page in pages]
+    assert most < 50
