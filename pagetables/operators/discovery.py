@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pagetables.functions import htmltree as ht
-from pagetables.operators.extract import Extract, Matchers, register_by_value, record_elements
+from pagetables.operators.extract import Extract, Matchers, page_by_page, record_elements, register_by_value
 
 _BODY = ht.matcher(tag="body")
 
@@ -19,18 +19,32 @@ def _step(node: ht.Node) -> str:
     return f"{node.tag}.{node.attrs['class']}" if "class" in node.attrs else node.tag
 
 
-def repeated_records(html: str | None, spec: tuple[Extract, ...] = ()) -> list[tuple[str, int, int]]:
+def repeated_records(html: str | None, spec: tuple[Extract, ...] = (), matchers: Matchers | None = None) -> list[tuple[str, int, int]]:
     """``(path, records, read)`` of every repeated structure in a page's body.
 
     A path names the elements from the body down, each with its id or class. Elements
     with text that have a sibling of the same path are records. ``read`` counts those
-    that an extract of ``spec`` turns into a row, and those inside of such rows."""
+    that an extract of ``spec`` turns into a row, and those inside of such rows. Pages of
+    a batch share their ``matchers``."""
     body = ht.find(ht.parse(html), _BODY) if html is not None else None
     if body is None:
         return []
-    rows = {id(row) for row in record_elements(body, spec, Matchers())}
-    # Elements in document order with their parent's place, path and whether rows hold them.
-    nodes, parents, paths, read = [body], [-1], [_step(body)], [False]
+    rows = {id(row) for row in record_elements(body, spec, Matchers() if matchers is None else matchers)}
+    # Long paths are written once and then known by their number.
+    numbers: dict[str, int] = {_step(body): 0}
+    texts, steps = list(numbers), {}
+
+    def path(parent: int, step: str) -> int:
+        if (parent, step) not in steps:
+            text = f"{texts[parent]}>{step}"
+            if text not in numbers:
+                numbers[text] = len(texts)
+                texts.append(text)
+            steps[parent, step] = numbers[text]
+        return steps[parent, step]
+
+    # Elements level by level with their parent's place, path and whether rows hold them.
+    nodes, parents, paths, read = [body], [-1], [0], [False]
     filled, at = [False], 0
     while at < len(nodes):
         for child in nodes[at].children:
@@ -39,7 +53,7 @@ def repeated_records(html: str | None, spec: tuple[Extract, ...] = ()) -> list[t
             elif child.tag not in ("script", "style"):
                 nodes.append(child)
                 parents.append(at)
-                paths.append(f"{paths[at]}>{_step(child)}")
+                paths.append(path(paths[at], _step(child)))
                 read.append(read[at] or id(child) in rows)
                 filled.append(False)
         at += 1
@@ -51,7 +65,7 @@ def repeated_records(html: str | None, spec: tuple[Extract, ...] = ()) -> list[t
         if filled[place] and alike[parents[place], paths[place]] > 1:
             records[paths[place]] += 1
             known[paths[place]] += read[place]
-    return [(path, count, known[path]) for path, count in records.items()]
+    return [(texts[number], count, known[number]) for number, count in records.items()]
 
 
 def discover(html: Column | str, spec: tuple[Extract, ...]) -> Column:
@@ -61,8 +75,12 @@ def discover(html: Column | str, spec: tuple[Extract, ...]) -> Column:
         import pyarrow as pa
 
         kind = pa.list_(pa.struct([("path", pa.string()), ("records", pa.int64()), ("read", pa.int64())]))
-        found = ([dict(zip(("path", "records", "read"), r, strict=True)) for r in repeated_records(page.as_py(), spec)] for page in pages)
-        return pa.array(found, kind)
+        matchers = Matchers()
+
+        def records(page):
+            return [dict(zip(("path", "records", "read"), r, strict=True)) for r in repeated_records(page, spec, matchers)]
+
+        return page_by_page(records, pages, kind)
 
     register_by_value()
     udf = F.arrow_udf(batch, "array<struct<path:string,records:bigint,read:bigint>>")
