@@ -13,8 +13,9 @@ from pagetables.plans.routing import peer_edges
 from pagetables.session import checkpoint_root
 
 # Places of an exchange list that are searched by the first round; each further round
-# goes on to FACTOR times as many.
-FIRST = 4
+# goes on to FACTOR times as many. The first round is short, as what it finds rules out
+# most pairs of the others.
+FIRST = 1
 FACTOR = 4
 # Members of an exchange that are looked up together.
 BLOCK = 32
@@ -42,6 +43,29 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("own", "peer").unionByName(edges.select(F.col("peer").alias("own"), F.col("own").alias("peer"))).toDF("asn", "peer").distinct()
 
 
+def first_meetings(asked: DataFrame, members: DataFrame, on: list[str]) -> DataFrame:
+    """``(asn, candidate, shared)`` of the networks met at the ``asked`` places of a list.
+
+    ``asked`` has ``(asn, ids, id, reach, least, last)``, ``members`` ``(id, candidate,
+    others, rest)``: both lists are in the same order, and ``reach`` and ``rest`` count
+    their entries from ``id`` on. Two networks form a pair only at the first exchange
+    that they share, so none comes twice and no task has to remember its pairs. Whoever
+    cannot beat the candidate ``last``, which shares ``least``, is left out before the
+    lists are compared.
+    """
+    # Few bytes of lists can form very many pairs, so their size must not set the number of tasks.
+    tasks = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def better(shared: Column) -> Column:
+        return F.col("least").isNull() | (shared > F.col("least")) | ((shared == F.col("least")) & (F.col("candidate") < F.col("last")))
+
+    common = F.array_intersect("ids", "others")  # in the order of ids
+    sides = asked.repartition(tasks, *on).join(members.repartition(tasks, *on), on)
+    able = sides.filter((F.col("asn") != F.col("candidate")) & better(F.least("reach", "rest")))
+    first = able.filter((F.get(common, F.lit(0)) == F.col("id")) & better(F.size(common)))
+    return first.select("asn", "candidate", F.size(common).cast("bigint").alias("shared"))
+
+
 def best_overlaps(presence: DataFrame, taken: DataFrame, count: int = 10) -> DataFrame:
     """``(asn, rank, candidate, shared)``: for each asn the ``count`` others with the
     most exchanges in common, without the ``taken`` pairs (asn, peer); ties to the
@@ -58,25 +82,22 @@ def best_overlaps(presence: DataFrame, taken: DataFrame, count: int = 10) -> Dat
     place = F.array_sort(F.collect_list(F.struct("size", F.xxhash64("Url").alias("id"))))
     lists = presence.join(sizes, "Url").groupBy("asn").agg(F.transform(place, lambda x: x["id"]).alias("ids")).checkpoint()
     lists = lists.withColumn("length", F.size("ids"))
-    members = lists.select(F.col("asn").alias("candidate"), F.explode("ids").alias("id"))
+    members = lists.select(F.col("asn").alias("candidate"), F.col("ids").alias("others"), "length", F.posexplode("ids").alias("before", "id"))
+    members = members.withColumn("rest", F.col("length") - F.col("before")).drop("length", "before")
     order = Window.partitionBy("asn").orderBy(F.desc("shared"), "candidate")
 
     def top(pairs: DataFrame) -> DataFrame:
-        return pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count).drop("rank")
+        return pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)
 
     def still_open(best: DataFrame, start: int | Column) -> DataFrame:
         """Networks whose last place can be reached by someone first met from place
-        ``start`` of their list on."""
-        last = best.groupBy("asn").agg(F.count("*").alias("found"), F.min("shared").alias("least"))
-        unmet = F.col("length") - F.lit(start) + 1
-        return lists.join(last, "asn", "left").filter(F.col("found").isNull() | (F.col("found") < count) | (F.col("least") <= unmet)).drop("found", "least")
-
-    def fresh(pairs: DataFrame, before: Column) -> DataFrame:
-        """(asn, candidate, shared) of pairs that share none of the places up to ``before``."""
-        free = pairs.filter("asn != candidate").join(taken.withColumnRenamed("peer", "candidate"), ["asn", "candidate"], "left_anti")
-        sides = free.join(lists.select(F.col("asn").alias("candidate"), F.col("ids").alias("others")), "candidate")
-        unmet = sides.filter(~F.arrays_overlap(F.slice("ids", F.lit(1), before), "others"))
-        return unmet.select("asn", "candidate", F.size(F.array_intersect("ids", "others")).cast("bigint").alias("shared"))
+        ``start`` of their list on, with that place if all are filled."""
+        worst = F.when(F.count("*") >= count, F.min(F.struct("shared", (-F.col("candidate")).alias("below"))))
+        filled = best.groupBy("asn").agg(worst.alias("worst")).select("asn", F.col("worst.shared").alias("least"), (-F.col("worst.below")).alias("last"))
+        return lists.join(filled, "asn", "left").filter(F.col("least").isNull() | (F.col("least") <= F.col("length") - F.lit(start) + 1))
+
+    def untaken(pairs: DataFrame) -> DataFrame:
+        return pairs.join(taken.withColumnRenamed("peer", "candidate"), ["asn", "candidate"], "left_anti")
 
     best = presence.sparkSession.createDataFrame([], "asn bigint, candidate bigint, shared bigint")
     start, width = 1, FIRST
@@ -84,9 +105,10 @@ def best_overlaps(presence: DataFrame, taken: DataFrame, count: int = 10) -> Dat
     while start < longest:
         # The last place of a list is left to the step below.
         open_ = still_open(best, start).filter(F.col("length") > start)
-        asked = open_.withColumn("id", F.explode(F.slice("ids", F.lit(start), F.least(F.lit(width), F.col("length") - start))))
-        pairs = asked.join(members, "id").drop("id").dropDuplicates(["asn", "candidate"])
-        best = top(best.unionByName(fresh(pairs, F.lit(start - 1)))).checkpoint()
+        places = F.slice("ids", F.lit(start), F.least(F.lit(width), F.col("length") - start))
+        asked = open_.select("*", F.posexplode(places).alias("after", "id")).withColumn("reach", F.col("length") - start - F.col("after") + 1)
+        asked = asked.filter(F.col("least").isNull() | (F.col("least") <= F.col("reach")))
+        best = top(best.unionByName(untaken(first_meetings(asked, members, ["id"])))).drop("rank").checkpoint()
         start, width = start + width, width * FACTOR
 
     # Of the last exchange, a network can rule out itself, its peers, and fewer than
@@ -96,9 +118,9 @@ def best_overlaps(presence: DataFrame, taken: DataFrame, count: int = 10) -> Dat
     peers = taken.groupBy("asn").agg(F.count("*").alias("peers"))
     asked = still_open(best, F.col("length")).join(peers, "asn", "left").withColumn("id", F.element_at("ids", -1))
     needed = F.floor((F.coalesce("peers", F.lit(0)) + 2 * count + 1) / BLOCK)
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), needed))).drop("peers")
-    last = fresh(asked.join(ranked, ["id", "block"]).drop("id", "block"), F.col("length") - 1)
-    return best.unionByName(last).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count).select("asn", "rank", "candidate", "shared")
+    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), needed))).withColumn("reach", F.lit(1))
+    last = untaken(first_meetings(asked, ranked, ["id", "block"]))
+    return top(best.unionByName(last)).select("asn", "rank", "candidate", "shared")
 
 
 def peering_candidates(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from pagetables.plans import peering
-from pagetables.plans.peering import best_overlaps, clustering
+from pagetables.plans.peering import best_overlaps, clustering, first_meetings
 
 
 def both(edges):
@@ -37,6 +37,20 @@ def test_best_overlaps_match_all_pairs(spark, monkeypatch, seed):
     assert sorted(tuple(r) for r in found.collect()) == plain(presence, taken, 10)
 
 
+def test_networks_meet_once_however_much_they_share(spark):
+    lists = {1: [10, 20, 30], 2: [10, 20, 30], 3: [20, 30], 4: [30]}
+    places = [(asn, ids, id, len(ids) - i) for asn, ids in lists.items() for i, id in enumerate(ids)]
+    members = spark.createDataFrame(places, "candidate bigint, others array<bigint>, id bigint, rest int")
+
+    def met(least, last):
+        asked = spark.createDataFrame([(*p, least, last) for p in places if p[0] == 1], "asn bigint, ids array<bigint>, id bigint, reach int, least bigint, last bigint")
+        return sorted(tuple(r) for r in first_meetings(asked, members, ["id"]).collect())
+
+    assert met(None, None) == [(1, 2, 3), (1, 3, 2), (1, 4, 1)]
+    assert met(2, 4) == [(1, 2, 3), (1, 3, 2)]
+    assert met(2, 3) == [(1, 2, 3)]
+
+
 def test_no_presence(spark):
     empty = best_overlaps(spark.createDataFrame([], "asn bigint, Url string"), spark.createDataFrame([], "asn bigint, peer bigint"))
     assert empty.collect() == []
