@@ -120,3 +120,13 @@ def test_plain_and_odd_tags_give_the_same_tree():
     plain = ht.parse('<DIV id="a" data-x="1 &amp; 2"><b class="">x</b></DIV><title>a <b></title>')
     odd = ht.parse("<DIV  id='a' data-x = '1 &amp; 2' ><b class='' >x</b ></DIV ><title >a <b></title >")
     assert ht.outer_html(plain) == ht.outer_html(odd)
+
+
+def test_plain_reading_goes_on_after_odd_markup():
+    # A made-up page with a broken end tag and a single-quoted value between plain tags.
+    page = "<!DOCTYPE html><style>p{}</style><ul><li>a &amp; b</li</ul><p class='x'>c</p><!-- d --><b>e</b></div>"
+    builder = ht._Builder()
+    assert builder.read_plain(page) == len(page)
+    root, elements = ht.parse_elements(page)
+    assert [e.tag for e in elements] == [e.tag for e in ht.iter_elements(root)] == ["style", "ul", "li", "p", "b"]
+    assert ht.visible_text(root).split() == ["a", "&", "b", "c", "e"]
